@@ -286,7 +286,7 @@ _SIZE_TEXT = """regexp_replace(CAST(CASE
     ELSE round(round({x}, 2)::DECIMAL(24,2), 0)::DECIMAL(24,2) END AS VARCHAR), '\\.?0+$', '')"""
 
 
-def _range_sql(lo: str, hi: str, unit: str) -> str:
+def range_sql(lo: str, hi: str, unit: str) -> str:
     return (
         f"{_SIZE_TEXT.format(x=lo)} || ' {unit} - ' || {_SIZE_TEXT.format(x=hi)} || ' {unit}'"
     )
@@ -294,7 +294,7 @@ def _range_sql(lo: str, hi: str, unit: str) -> str:
 
 SIZE_RANGE_VIEW_SQL = (
     "SELECT s.id, s.name, "
-    + ", ".join(f"{_range_sql(lo, hi, unit)} AS {out}" for out, (unit, lo, hi) in SIZE_UNITS.items())
+    + ", ".join(f"{range_sql(lo, hi, unit)} AS {out}" for out, (unit, lo, hi) in SIZE_UNITS.items())
     + " FROM space_objects s JOIN estimated_size e ON s.id = e.id"
 )
 

@@ -24,6 +24,7 @@ from closepass.functions import (
 from closepass.functions.urls import count_api_keys, redact_api_keys
 from closepass.operators.reshape import stack_tagged
 from closepass.plans.load import clean_approaches
+from closepass.plans.quarantine import quarantine
 from closepass.schemas import LENGTH_LIMITS, OBJECT_FIELDS
 from closepass.session import new_run_folder
 from closepass.sources import read_table
@@ -164,60 +165,6 @@ def conformed_space_objects(pages: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- quarantine
-
-
-PAGE_REASONS = ("http_error", "bad_json", "no_day")
-APPROACH_REASONS = ("name_too_long", "bad_number", "bad_time")
-
-
-def quarantine(pages: DataFrame) -> DataFrame:
-    """Every landed page or approach the load cannot accept, with its reason.
-
-    Page level (object_idx and approach_idx null, raw body kept): 'http_error' for a
-    refused request, 'bad_json' for an undecodable body, 'no_day' for a document without
-    the requested day. Approach level, first applicable: 'name_too_long',
-    'bad_number' (a numeric text that is no number), 'bad_time' (an unreadable time).
-    """
-    decoded = decode_pages(pages)
-    has_day = F.map_contains_key(F.col("doc.near_earth_objects"), day_key("feed_date"))
-    page_reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(~F.col("is_valid"), F.lit("bad_json"))
-        .when(~F.coalesce(has_day, F.lit(False)), F.lit("no_day"))
-    )
-    page_rows = decoded.select(
-        "page_id",
-        "feed_date",
-        F.lit(None).cast("int").alias("object_idx"),
-        F.lit(None).cast("int").alias("approach_idx"),
-        page_reason.alias("reason"),
-        "body",
-    ).filter(F.col("reason").isNotNull())
-
-    text = approach_text(pages)
-    numbers_bad = F.lit(False)
-    for name in NUMBER_COLUMNS:
-        raw = text[name]
-        numbers_bad = numbers_bad | (raw.isNotNull() & parse_number(raw).isNull())
-    name_len = F.char_length(remove_parentheses("name"))
-    approach_reason = (
-        F.when(name_len > LENGTH_LIMITS["name"], F.lit("name_too_long"))
-        .when(numbers_bad, F.lit("bad_number"))
-        .when(approach_time("close_approach_date").isNull(), F.lit("bad_time"))
-    )
-    approach_rows = text.select(
-        "page_id",
-        "feed_date",
-        "object_idx",
-        "approach_idx",
-        approach_reason.alias("reason"),
-        F.lit(None).cast("string").alias("body"),
-    ).filter(F.col("reason").isNotNull())
-    # Page rows carry the raw body; their copies are collapsed together with it.
-    return page_rows.distinct().unionByName(approach_rows.distinct())
-
-
 # ---------------------------------------------------------------- links and texts
 
 

@@ -31,6 +31,7 @@ from closepass.schemas import (
     SPACE_OBJECTS,
     TABLES,
 )
+from closepass.plans.quarantine import quarantine
 from closepass.session import new_run_folder
 from closepass.sources import read_table
 from closepass.sources.feed import APPROACH_KEY, feed_approaches
@@ -43,6 +44,8 @@ LINEAGE_TYPES = {
     "approach_idx": T.IntegerType(),
     "feed_date": T.DateType(),
 }
+# Table of rejected pages and approaches, written beside the five tables.
+QUARANTINE = "feed_quarantine"
 # Earliest day the load ever requests.
 FIRST_DAY = dt.date(2023, 1, 1)
 
@@ -103,7 +106,7 @@ def load_frames(pages: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
     """All five tables of a load over `pages`, as lazy frames (no write)."""
     accepted = clean_approaches(pages).filter("name_ok")
     frames = split_tables(accepted)
-    latest = latest_summaries(summary_rows(responses))
+    latest = latest_summaries(summary_rows(responses, collapse_copies=False))
     frames["sentry_object"] = enrich_flagged(flagged_approaches(accepted), latest)
     return frames
 
@@ -144,7 +147,8 @@ def load_days(
     With `replace`, each listed day is overwritten in all five tables, so running a day
     twice equals running it once and a day that became empty is cleared. Without it, rows
     are appended by day, as a backfill of days not loaded before does. The sentry table
-    is only written when it has rows, unless a day is being replaced.
+    is only written when it has rows, unless a day is being replaced. Rejected pages (with
+    their raw body) and approaches go to the quarantine table.
     """
     day_list = [_day_literal(d) for d in days] if days is not None else None
     if day_list is not None:
@@ -152,8 +156,9 @@ def load_days(
     accepted = clean_approaches(pages).filter("name_ok").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         frames = split_tables(accepted)
-        latest = latest_summaries(summary_rows(responses))
+        latest = latest_summaries(summary_rows(responses, collapse_copies=False))
         frames["sentry_object"] = enrich_flagged(flagged_approaches(accepted), latest)
+        frames[QUARANTINE] = quarantine(pages)
         for name, frame in frames.items():
             folder = f"{warehouse}/{name}"
             if replace and day_list is not None:

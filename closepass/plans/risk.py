@@ -95,7 +95,7 @@ def risk_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return the sentry_object rows."""
     pages, responses = _inputs(spark, folder)
     flagged = flagged_feed_approaches(pages)
-    rows = enrich(flagged, latest_summaries(summary_rows(responses)))
+    rows = enrich(flagged, latest_summaries(summary_rows(responses, collapse_copies=False)))
     run = new_run_folder(spark, "risk")
     rows.write.parquet(f"{run}/sentry_object")
     lookup_misses(flagged, responses).write.parquet(f"{run}/risk_lookup_misses")
@@ -118,7 +118,7 @@ def parse_risk_responses(spark: SparkSession, folder: str) -> DataFrame:
 def latest_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every landed summary into a fresh summary table keyed by id."""
     responses = read_table(spark, folder, "risk_responses")
-    table = merge_latest(None, summary_rows(responses))
+    table = merge_latest(None, summary_rows(responses, collapse_copies=False))
     path = f"{new_run_folder(spark, 'risk-summary')}/latest_risk_summary"
     table.write.parquet(path)
     return spark.read.schema(table.schema).parquet(path)

@@ -48,17 +48,22 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     return decoded.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
-def summary_rows(responses: DataFrame, extra: list | None = None) -> DataFrame:
-    """One typed row per distinct usable response: response_id, fetched_at, id (the
-    requested neo_id) and the 19 summary fields, plus any `extra` columns of `doc`."""
+def summary_rows(
+    responses: DataFrame, extra: list | None = None, collapse_copies: bool = True
+) -> DataFrame:
+    """One typed row per usable response: response_id, fetched_at, id (the requested
+    neo_id) and the 19 summary fields, plus any `extra` columns of `doc`. Copies of a
+    response collapse unless `collapse_copies` is off (as for an order-free maximum,
+    which copies cannot change)."""
     decoded = decode_responses(responses).filter("usable")
-    return decoded.select(
+    rows = decoded.select(
         "response_id",
         "fetched_at",
         F.col("neo_id").cast("int").alias("id"),
         *summary_values(),
         *(extra or []),
-    ).distinct()
+    )
+    return rows.distinct() if collapse_copies else rows
 
 
 def latest_summaries(summaries: DataFrame) -> DataFrame:
