@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closepass.session import new_run_folder
@@ -27,7 +28,10 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
-READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+# A quoted empty field is read as this marker (never a valid name character) and turned
+# back into "", so empty text and nulls stay apart.
+_EMPTY_MARK = "\u0000"
+READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST", "emptyValue": _EMPTY_MARK}
 
 
 def export_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
@@ -41,7 +45,15 @@ def export_csv(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    df = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def csv_export(spark: SparkSession, folder: str) -> DataFrame:
