@@ -559,3 +559,241 @@ def closest_approach_by_approach(spark: SparkSession, folder: str) -> DataFrame:
         ],
     )
     return rows.orderBy(F.asc_nulls_first("miss_distance_kilometers"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The same questions answered straight from the JSON text with DuckDB's JSON functions,
+# as an independent check of the decoding above.
+
+
+def number_sql(expr: str) -> str:
+    """A JSON leaf read as a number: quoted or bare; anything else, and NaN, is null."""
+    return f"CASE WHEN isnan(TRY_CAST({expr} AS DOUBLE)) THEN NULL ELSE TRY_CAST({expr} AS DOUBLE) END"
+
+
+_TIME_RE = r"^(\d{4})-([A-Za-z]{3})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
+
+
+def time_sql(expr: str) -> str:
+    """A feed time text read as year-monthname-day hour:minute, or null."""
+
+    def part(i: int) -> str:
+        return f"CAST(regexp_extract({expr}, '{_TIME_RE}', {i}) AS BIGINT)"
+
+    month = (
+        "list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], "
+        f"lower(regexp_extract({expr}, '{_TIME_RE}', 2)))"
+    )
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '{_TIME_RE}') THEN "
+        f"try(make_timestamp({part(1)}, {month}, {part(3)}, {part(4)}, {part(5)}, 0)) END"
+    )
+
+
+FEED_CTE = """
+pages AS (SELECT DISTINCT page_id, feed_date, fetched_at, http_status, body FROM feed_pages),
+ok AS (SELECT page_id, feed_date, fetched_at, body::JSON AS doc FROM pages
+       WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+lists AS (SELECT page_id, feed_date, fetched_at,
+                 (doc -> 'near_earth_objects') -> strftime(feed_date, '%Y-%m-%d') AS list FROM ok),
+objs0 AS (SELECT page_id, feed_date, fetched_at, list,
+                 unnest(range(CAST(coalesce(json_array_length(list), 0) AS BIGINT))) AS i FROM lists),
+objs AS (SELECT page_id, feed_date, fetched_at, CAST(i AS INTEGER) AS object_idx,
+                list -> CAST(i AS INTEGER) AS obj FROM objs0),
+apprs0 AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(obj -> 'close_approach_data'), 0) AS BIGINT))) AS j FROM objs),
+apprs AS (SELECT page_id, feed_date, fetched_at, object_idx, CAST(j AS INTEGER) AS approach_idx, obj,
+                 (obj -> 'close_approach_data') -> CAST(j AS INTEGER) AS appr FROM apprs0)
+"""
+
+EXPLODE_APPROACHES_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
+       appr ->> 'close_approach_date_full' AS close_approach_date,
+       TRY_CAST({number_sql("appr ->> 'epoch_date_close_approach'")} AS BIGINT) AS epoch_date_close_approach,
+       {number_sql("appr -> 'relative_velocity' ->> 'kilometers_per_second'")} AS relative_velocity_km_per_sec,
+       {number_sql("appr -> 'relative_velocity' ->> 'kilometers_per_hour'")} AS relative_velocity_km_per_hour,
+       {number_sql("appr -> 'relative_velocity' ->> 'miles_per_hour'")} AS relative_velocity_miles_per_hour,
+       {number_sql("appr -> 'miss_distance' ->> 'astronomical'")} AS miss_distance_astronomical,
+       {number_sql("appr -> 'miss_distance' ->> 'lunar'")} AS miss_distance_lunar,
+       {number_sql("appr -> 'miss_distance' ->> 'kilometers'")} AS miss_distance_kilometers,
+       {number_sql("appr -> 'miss_distance' ->> 'miles'")} AS miss_distance_miles,
+       appr ->> 'orbiting_body' AS orbiting_body
+FROM apprs
+"""
+
+CLOSEST_APPROACH_BY_APPROACH_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx,
+       replace(replace(obj ->> 'name', '(', ''), ')', '') AS name,
+       {number_sql("appr -> 'miss_distance' ->> 'kilometers'")} AS miss_distance_kilometers,
+       {number_sql("appr -> 'miss_distance' ->> 'lunar'")} AS miss_distance_lunar,
+       {time_sql("(appr ->> 'close_approach_date_full')")} AS close_approach_date
+FROM apprs
+"""
+
+PICK_REQUESTED_DAY_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, feed_date, TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
+       CAST(coalesce(json_array_length(obj -> 'close_approach_data'), 0) AS INTEGER) AS approaches
+FROM objs
+"""
+
+_SIZE_LEAVES = [
+    ("kilometers", "estimated_diameter_min", "estimated_diameter_min_km"),
+    ("kilometers", "estimated_diameter_max", "estimated_diameter_max_km"),
+    ("meters", "estimated_diameter_min", "estimated_diameter_meters_min"),
+    ("meters", "estimated_diameter_max", "estimated_diameter_meters_max"),
+    ("miles", "estimated_diameter_min", "estimated_diameter_miles_min"),
+    ("miles", "estimated_diameter_max", "estimated_diameter_miles_max"),
+    ("feet", "estimated_diameter_min", "estimated_diameter_feet_min"),
+    ("feet", "estimated_diameter_max", "estimated_diameter_feet_max"),
+]
+
+
+def _size_sql(unit: str, leaf: str) -> str:
+    return number_sql(f"obj -> 'estimated_diameter' -> '{unit}' ->> '{leaf}'")
+
+
+_SIZE_COLUMNS_SQL = ", ".join(f"{_size_sql(u, leaf)} AS {col}" for u, leaf, col in _SIZE_LEAVES)
+
+PROJECT_ESTIMATED_SIZE_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id, {_SIZE_COLUMNS_SQL}
+FROM apprs
+"""
+
+PROJECT_RELATIVE_VELOCITY_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
+       {number_sql("appr -> 'relative_velocity' ->> 'kilometers_per_second'")} AS relative_velocity_km_per_sec,
+       {number_sql("appr -> 'relative_velocity' ->> 'kilometers_per_hour'")} AS relative_velocity_km_per_hour,
+       {number_sql("appr -> 'relative_velocity' ->> 'miles_per_hour'")} AS relative_velocity_miles_per_hour
+FROM apprs
+"""
+
+PROJECT_MISS_DISTANCE_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
+       {number_sql("appr -> 'miss_distance' ->> 'astronomical'")} AS miss_distance_astronomical,
+       {number_sql("appr -> 'miss_distance' ->> 'lunar'")} AS miss_distance_lunar,
+       {number_sql("appr -> 'miss_distance' ->> 'kilometers'")} AS miss_distance_kilometers,
+       {number_sql("appr -> 'miss_distance' ->> 'miles'")} AS miss_distance_miles
+FROM apprs
+"""
+
+FILTER_SENTRY_FLAGGED_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, feed_date, TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
+       obj ->> 'sentry_data' AS sentry_data
+FROM apprs WHERE TRY_CAST(obj ->> 'is_sentry_object' AS BOOLEAN)
+"""
+
+CONFORM_SPACE_OBJECTS_SQL = f"""
+WITH {FEED_CTE}
+SELECT TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
+       replace(replace(obj ->> 'name', '(', ''), ')', '') AS name,
+       {number_sql("obj ->> 'absolute_magnitude_h'")} AS absolute_magnitude,
+       TRY_CAST(obj ->> 'is_potentially_hazardous_asteroid' AS BOOLEAN) AS is_potentially_hazardous_asteroid,
+       TRY_CAST(obj ->> 'is_sentry_object' AS BOOLEAN) AS is_sentry_object,
+       {time_sql("(appr ->> 'close_approach_date_full')")} AS close_approach_date,
+       appr ->> 'orbiting_body' AS orbiting_body, page_id, object_idx, approach_idx
+FROM apprs
+WHERE coalesce(length(replace(replace(obj ->> 'name', '(', ''), ')', '')) <= 50, true)
+"""
+
+TAG_URL_COLUMNS_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, 'nasa_url' AS type, obj ->> 'nasa_jpl_url' AS link FROM apprs
+UNION ALL
+SELECT page_id, object_idx, approach_idx, 'link_self', obj -> 'links' ->> 'self' FROM apprs
+"""
+
+LEGACY_LINKS_TABLE_SQL = f"""
+WITH {FEED_CTE}
+SELECT DISTINCT 'nasa_url' AS type, substr(obj ->> 'nasa_jpl_url', 1, 55) AS link FROM apprs
+UNION
+SELECT DISTINCT 'link_self', substr(obj -> 'links' ->> 'self', 1, 36) FROM apprs
+"""
+
+APPROACH_TIME_PARSE_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, appr ->> 'close_approach_date_full' AS raw,
+       {time_sql("(appr ->> 'close_approach_date_full')")} AS parsed
+FROM apprs
+"""
+
+NAME_CLEAN_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, obj ->> 'name' AS raw,
+       replace(replace(obj ->> 'name', '(', ''), ')', '') AS clean,
+       CAST(length(replace(replace(obj ->> 'name', '(', ''), ')', '')) AS INTEGER) AS char_length
+FROM objs
+"""
+
+SECOND_BODY_APPROACHES_SQL = f"""
+WITH {FEED_CTE}
+SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id, feed_date,
+       TRY_CAST(appr ->> 'close_approach_date' AS DATE) AS approach_day, appr ->> 'orbiting_body' AS orbiting_body
+FROM apprs
+WHERE (appr ->> 'orbiting_body') IS DISTINCT FROM 'Earth'
+   OR TRY_CAST(appr ->> 'close_approach_date' AS DATE) IS DISTINCT FROM feed_date
+"""
+
+FEED_DAILY_COUNTS_SQL = f"""
+WITH {FEED_CTE},
+t AS (SELECT CAST({time_sql("(appr ->> 'close_approach_date_full')")} AS DATE) AS date,
+             TRY_CAST(obj ->> 'id' AS INTEGER) AS id FROM apprs)
+SELECT date, count(*) AS approaches, count(DISTINCT id) AS distinct_asteroids FROM t GROUP BY date
+"""
+
+DAILY_SPEED_DISTANCE_STATS_SQL = f"""
+WITH {FEED_CTE},
+t AS (SELECT CAST({time_sql("(appr ->> 'close_approach_date_full')")} AS DATE) AS day,
+             {number_sql("appr -> 'relative_velocity' ->> 'kilometers_per_second'")} AS v,
+             {number_sql("appr -> 'miss_distance' ->> 'kilometers'")} AS km FROM apprs)
+SELECT day, count(*) AS approaches, avg(v) AS mean_km_per_sec, max(v) AS max_km_per_sec,
+       min(km) AS min_miss_km
+FROM t WHERE day IS NOT NULL GROUP BY day
+"""
+
+PARSE_FEED_BODIES_SQL = """
+WITH pages AS (SELECT DISTINCT page_id, feed_date, body FROM feed_pages),
+v AS (SELECT page_id, feed_date, json_valid(body) AND json_type(body) = 'OBJECT' AS is_valid, body FROM pages)
+SELECT page_id, feed_date, is_valid,
+       CAST(CASE WHEN is_valid THEN coalesce(len(json_keys(body::JSON -> 'near_earth_objects')), 0) ELSE 0 END AS INTEGER) AS day_keys,
+       CAST(CASE WHEN is_valid THEN coalesce((SELECT sum(json_array_length(body::JSON -> 'near_earth_objects' -> k))
+            FROM unnest(json_keys(body::JSON -> 'near_earth_objects')) AS u(k)), 0) ELSE 0 END AS BIGINT) AS objects,
+       CASE WHEN is_valid THEN json_exists(body, '$.error') ELSE false END AS has_error
+FROM v
+"""
+
+FEED_DAY_COVERAGE_SQL = f"""
+WITH {FEED_CTE},
+a AS (SELECT page_id, count(*) AS n FROM apprs GROUP BY page_id),
+p AS (SELECT page_id, feed_date, fetched_at, http_status,
+             json_valid(body) AND json_type(body) = 'OBJECT' AS valid FROM pages)
+SELECT p.feed_date, count(*) AS pages,
+       count(*) FILTER (WHERE http_status <> 200) AS error_pages,
+       count(*) FILTER (WHERE http_status = 200 AND NOT valid) AS bad_pages,
+       CAST(coalesce(sum(a.n), 0) AS BIGINT) AS approaches,
+       count(*) FILTER (WHERE fetched_at > CAST(p.feed_date + INTERVAL 2 DAY AS TIMESTAMP)) AS late_pages,
+       max(fetched_at) AS last_fetched_at
+FROM p LEFT JOIN a ON p.page_id = a.page_id GROUP BY p.feed_date
+"""
+
+SECRET_REDACTION_SQL = """
+SELECT DISTINCT page_id,
+       regexp_replace(body, 'api_key=[^&"\\s]*', 'api_key=REDACTED', 'g') AS body_redacted,
+       CAST(len(regexp_extract_all(body, 'api_key=[^&"\\s]*')) AS INTEGER) AS keys_removed
+FROM feed_pages
+"""
+
+REQUEST_URLS_SQL = f"""
+WITH {FEED_CTE}
+SELECT DISTINCT 'feed' AS kind,
+       'https://api.nasa.gov/neo/rest/v1/feed?start_date=' || strftime(feed_date, '%Y-%m-%d')
+       || '&end_date=' || strftime(feed_date, '%Y-%m-%d') AS url FROM feed_pages
+UNION
+SELECT DISTINCT 'risk', 'https://ssd-api.jpl.nasa.gov/sentry.api?des=' || CAST(TRY_CAST(obj ->> 'id' AS INTEGER) AS VARCHAR)
+FROM apprs WHERE TRY_CAST(obj ->> 'is_sentry_object' AS BOOLEAN) AND TRY_CAST(obj ->> 'id' AS INTEGER) IS NOT NULL
+"""

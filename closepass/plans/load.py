@@ -14,7 +14,8 @@ beside the declared ones, so rows of one approach can be related exactly.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from closepass.schemas import (
     SPACE_OBJECTS,
     TABLES,
 )
+from closepass.operators.partitioning import balanced_for_write
 from closepass.plans.quarantine import quarantine
 from closepass.session import new_run_folder
 from closepass.sources import read_table
@@ -111,6 +113,16 @@ def load_frames(pages: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
     return frames
 
 
+def run_concurrently(jobs: list[Callable[[], None]]) -> None:
+    """Run independent Spark jobs (such as the writes of the five tables) at the same
+    time, so their tasks share the cluster and their commits overlap; the first failure
+    is raised once all have finished."""
+    with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+    for future in futures:
+        future.result()
+
+
 def _day_literal(day) -> dt.date:
     return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
 
@@ -126,12 +138,16 @@ def write_day(frame: DataFrame, table_folder: str, day: dt.date) -> None:
 
 
 def append_days(frame: DataFrame, table_folder: str) -> None:
-    frame.write.mode("append").partitionBy("feed_date").parquet(table_folder)
+    balanced_for_write(frame, "feed_date").write.mode("append").partitionBy("feed_date").parquet(
+        table_folder
+    )
 
 
 def read_written(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Read a table this load wrote (all days), with its lineage columns."""
-    return spark.read.schema(written_schema(name)).parquet(f"{warehouse}/{name}")
+    """Read a table this load wrote (all days), with its lineage columns first."""
+    schema = written_schema(name)
+    rows = spark.read.schema(schema).parquet(f"{warehouse}/{name}")
+    return rows.select(*[f.name for f in schema.fields])
 
 
 def load_days(
@@ -159,13 +175,16 @@ def load_days(
         latest = latest_summaries(summary_rows(responses, collapse_copies=False))
         frames["sentry_object"] = enrich_flagged(flagged_approaches(accepted), latest)
         frames[QUARANTINE] = quarantine(pages)
-        for name, frame in frames.items():
+
+        def write(name: str, frame: DataFrame) -> None:
             folder = f"{warehouse}/{name}"
             if replace and day_list is not None:
                 for day in day_list:
                     write_day(frame.filter(F.col("feed_date") == F.lit(day)), folder, day)
             elif name != "sentry_object" or not frame.isEmpty():
                 append_days(frame, folder)
+
+        run_concurrently([lambda n=name, f=frame: write(n, f) for name, frame in frames.items()])
     finally:
         accepted.unpersist()
 

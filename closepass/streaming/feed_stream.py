@@ -114,7 +114,8 @@ def read_stream_table(spark: SparkSession, warehouse: str, name: str) -> DataFra
     """A table written by the streaming load, over all batches (lineage kept)."""
     schema = written_schema(name)
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    return spark.read.schema(full).parquet(f"{warehouse}/{name}").drop(BATCH)
+    rows = spark.read.schema(full).parquet(f"{warehouse}/{name}")
+    return rows.select(*[f.name for f in schema.fields])
 
 
 # ---------------------------------------------------------------- running day counts
