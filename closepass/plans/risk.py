@@ -136,6 +136,11 @@ def observation_date_clean(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("response_id", "first_obs_raw", "last_obs_raw", "first_obs", "last_obs")
 
 
+def risk_response_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed risk responses that cannot be used, with the reason."""
+    return response_rejects(read_table(spark, folder, "risk_responses"))
+
+
 def risk_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return change_history(summary_rows(read_table(spark, folder, "risk_responses")))
 
