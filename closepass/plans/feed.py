@@ -24,6 +24,7 @@ from closepass.functions import (
 from closepass.functions.urls import count_api_keys, redact_api_keys
 from closepass.operators.reshape import stack_tagged
 from closepass.plans.load import clean_approaches
+from closepass.plans.json_sql import FEED_CTE, number_sql, time_sql
 from closepass.plans.quarantine import quarantine
 from closepass.schemas import LENGTH_LIMITS, OBJECT_FIELDS
 from closepass.session import new_run_folder
@@ -566,45 +567,6 @@ def closest_approach_by_approach(spark: SparkSession, folder: str) -> DataFrame:
 # as an independent check of the decoding above.
 
 
-def number_sql(expr: str) -> str:
-    """A JSON leaf read as a number: quoted or bare; anything else, and NaN, is null."""
-    return f"CASE WHEN isnan(TRY_CAST({expr} AS DOUBLE)) THEN NULL ELSE TRY_CAST({expr} AS DOUBLE) END"
-
-
-_TIME_RE = r"^(\d{4})-([A-Za-z]{3})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
-
-
-def time_sql(expr: str) -> str:
-    """A feed time text read as year-monthname-day hour:minute, or null."""
-
-    def part(i: int) -> str:
-        return f"CAST(regexp_extract({expr}, '{_TIME_RE}', {i}) AS BIGINT)"
-
-    month = (
-        "list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], "
-        f"lower(regexp_extract({expr}, '{_TIME_RE}', 2)))"
-    )
-    return (
-        f"CASE WHEN regexp_full_match({expr}, '{_TIME_RE}') THEN "
-        f"try(make_timestamp({part(1)}, {month}, {part(3)}, {part(4)}, {part(5)}, 0)) END"
-    )
-
-
-FEED_CTE = """
-pages AS (SELECT DISTINCT page_id, feed_date, fetched_at, http_status, body FROM feed_pages),
-ok AS (SELECT page_id, feed_date, fetched_at, body::JSON AS doc FROM pages
-       WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
-lists AS (SELECT page_id, feed_date, fetched_at,
-                 (doc -> 'near_earth_objects') -> strftime(feed_date, '%Y-%m-%d') AS list FROM ok),
-objs0 AS (SELECT page_id, feed_date, fetched_at, list,
-                 unnest(range(CAST(coalesce(json_array_length(list), 0) AS BIGINT))) AS i FROM lists),
-objs AS (SELECT page_id, feed_date, fetched_at, CAST(i AS INTEGER) AS object_idx,
-                list -> CAST(i AS INTEGER) AS obj FROM objs0),
-apprs0 AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(obj -> 'close_approach_data'), 0) AS BIGINT))) AS j FROM objs),
-apprs AS (SELECT page_id, feed_date, fetched_at, object_idx, CAST(j AS INTEGER) AS approach_idx, obj,
-                 (obj -> 'close_approach_data') -> CAST(j AS INTEGER) AS appr FROM apprs0)
-"""
-
 EXPLODE_APPROACHES_SQL = f"""
 WITH {FEED_CTE}
 SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id,
@@ -797,3 +759,60 @@ UNION
 SELECT DISTINCT 'risk', 'https://ssd-api.jpl.nasa.gov/sentry.api?des=' || CAST(TRY_CAST(obj ->> 'id' AS INTEGER) AS VARCHAR)
 FROM apprs WHERE TRY_CAST(obj ->> 'is_sentry_object' AS BOOLEAN) AND TRY_CAST(obj ->> 'id' AS INTEGER) IS NOT NULL
 """
+
+EXPLODE_ALL_DAYS_SQL = """
+WITH pages AS (SELECT DISTINCT page_id, feed_date, http_status, body FROM feed_pages),
+ok AS (SELECT page_id, feed_date, body::JSON -> 'near_earth_objects' AS neo FROM pages
+       WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+k AS (SELECT page_id, feed_date, neo, unnest(json_keys(neo)) AS day_text FROM ok),
+l AS (SELECT page_id, feed_date, day_text, neo -> day_text AS list FROM k),
+o AS (SELECT *, unnest(range(CAST(coalesce(json_array_length(list), 0) AS BIGINT))) AS i FROM l)
+SELECT page_id, TRY_CAST(day_text AS DATE) AS day_key, CAST(i AS INTEGER) AS object_idx, feed_date,
+       TRY_CAST(list -> CAST(i AS INTEGER) ->> 'id' AS INTEGER) AS id,
+       coalesce(TRY_CAST(day_text AS DATE) = feed_date, false) AS is_requested
+FROM o
+"""
+
+
+def _kind_sql(leaf: str) -> str:
+    """How a JSON leaf was given: missing, bare number, quoted number, or bad."""
+    text = f"json_extract_string({leaf}, '$')"
+    return (
+        f"CASE WHEN ({leaf}) IS NULL OR json_type({leaf}) = 'NULL' THEN 'missing' "
+        f"WHEN json_type({leaf}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') THEN 'bare' "
+        f"WHEN json_type({leaf}) = 'VARCHAR' AND {number_sql(text)} IS NOT NULL THEN 'quoted' "
+        "ELSE 'bad' END"
+    )
+
+
+_AUDIT_LEAVES_SQL = {
+    "absolute_magnitude_h": "obj -> 'absolute_magnitude_h'",
+    **{
+        f"relative_velocity.{v}": f"appr -> 'relative_velocity' -> '{v}'"
+        for v in ("kilometers_per_second", "kilometers_per_hour", "miles_per_hour")
+    },
+    **{
+        f"miss_distance.{d}": f"appr -> 'miss_distance' -> '{d}'"
+        for d in ("astronomical", "lunar", "kilometers", "miles")
+    },
+}
+
+NUMBER_TEXT_AUDIT_SQL = f"""
+WITH {FEED_CTE},
+k AS ({" UNION ALL ".join(f"SELECT '{field}' AS field, {_kind_sql(leaf)} AS kind FROM apprs" for field, leaf in _AUDIT_LEAVES_SQL.items())})
+SELECT field, count(*) FILTER (WHERE kind = 'quoted') AS quoted, count(*) FILTER (WHERE kind = 'bare') AS bare,
+       count(*) FILTER (WHERE kind = 'bad') AS bad, count(*) FILTER (WHERE kind = 'missing') AS missing
+FROM k GROUP BY field
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH {FEED_CTE},
+o AS (SELECT json_keys(obj) AS keys, coalesce(TRY_CAST(obj ->> 'is_sentry_object' AS BOOLEAN), false) AS flagged FROM objs),
+declared AS (SELECT unnest([{", ".join(f"'{f}'" for f in OBJECT_FIELDS)}]) AS field),
+unknown AS (SELECT u.field, 'unknown' AS kind FROM (SELECT unnest(keys) AS field FROM o) u
+            WHERE u.field NOT IN (SELECT field FROM declared)),
+missing AS (SELECT d.field, 'missing' AS kind FROM o, declared d
+            WHERE NOT list_contains(o.keys, d.field) AND (d.field <> 'sentry_data' OR o.flagged))
+SELECT field, kind, count(*) AS objects FROM (SELECT * FROM unknown UNION ALL SELECT * FROM missing)
+GROUP BY field, kind
+"""

@@ -33,6 +33,7 @@ from closepass.schemas import (
     TABLES,
 )
 from closepass.operators.partitioning import balanced_for_write
+from closepass.plans.json_sql import FEED_CTE, LOADED_APPROACHES_CTE
 from closepass.plans.quarantine import quarantine
 from closepass.session import new_run_folder
 from closepass.sources import read_table
@@ -273,3 +274,23 @@ __all__ = [
     "split_tables",
     "write_day",
 ]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+DAILY_FEED_LOAD_SQL = f"""
+WITH {FEED_CTE}, {LOADED_APPROACHES_CTE}
+SELECT * FROM loaded WHERE feed_date = DATE '2024-09-14'
+"""
+
+# Reloading a day leaves exactly what one load of it writes.
+DAY_RELOAD_SQL = DAILY_FEED_LOAD_SQL
+
+FEED_BACKFILL_SQL = f"""
+WITH {FEED_CTE}, {LOADED_APPROACHES_CTE},
+todo AS (SELECT DISTINCT feed_date FROM feed_pages
+         WHERE feed_date >= DATE '2023-01-01'
+           AND feed_date NOT IN (SELECT CAST(close_approach_date AS DATE) FROM space_objects
+                                 WHERE close_approach_date IS NOT NULL))
+SELECT * FROM loaded WHERE feed_date IN (SELECT feed_date FROM todo)
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closepass.functions import approach_time, parse_number, remove_parentheses
+from closepass.plans.json_sql import CLEAN_NAME_SQL, FEED_CTE, number_sql, time_sql
 from closepass.schemas import LENGTH_LIMITS
 from closepass.sources.feed import NUMBER_COLUMNS, approach_text, day_key, decode_pages
 
@@ -59,3 +60,33 @@ def quarantine(pages: DataFrame) -> DataFrame:
     ).filter(F.col("reason").isNotNull())
     # Page rows carry the raw body; their copies are collapsed together with it.
     return page_rows.distinct().unionByName(approach_rows.distinct())
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_NUMBER_LEAVES = [
+    "obj ->> 'absolute_magnitude_h'",
+    *[f"obj -> 'estimated_diameter' -> '{u}' ->> 'estimated_diameter_{m}'"
+      for u in ("kilometers", "meters", "miles", "feet") for m in ("min", "max")],
+    *[f"appr -> 'relative_velocity' ->> '{v}'" for v in ("kilometers_per_second", "kilometers_per_hour", "miles_per_hour")],
+    *[f"appr -> 'miss_distance' ->> '{d}'" for d in ("astronomical", "lunar", "kilometers", "miles")],
+]
+_BAD_NUMBER_SQL = " OR ".join(f"(({leaf}) IS NOT NULL AND {number_sql(f'({leaf})')} IS NULL)" for leaf in _NUMBER_LEAVES)
+
+FEED_QUARANTINE_SQL = f"""
+WITH {FEED_CTE},
+pg AS (SELECT page_id, feed_date,
+         CASE WHEN http_status <> 200 THEN 'http_error'
+              WHEN NOT (json_valid(body) AND json_type(body) = 'OBJECT') THEN 'bad_json'
+              WHEN ((body::JSON -> 'near_earth_objects') -> strftime(feed_date, '%Y-%m-%d')) IS NULL THEN 'no_day'
+         END AS reason FROM pages),
+ap AS (SELECT page_id, feed_date, object_idx, approach_idx,
+         CASE WHEN length({CLEAN_NAME_SQL}) > 50 THEN 'name_too_long'
+              WHEN {_BAD_NUMBER_SQL} THEN 'bad_number'
+              WHEN {time_sql("(appr ->> 'close_approach_date_full')")} IS NULL THEN 'bad_time'
+         END AS reason FROM apprs)
+SELECT page_id, feed_date, CAST(NULL AS INTEGER) AS object_idx, CAST(NULL AS INTEGER) AS approach_idx, reason
+FROM pg WHERE reason IS NOT NULL
+UNION ALL
+SELECT page_id, feed_date, object_idx, approach_idx, reason FROM ap WHERE reason IS NOT NULL
+"""

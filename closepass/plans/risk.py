@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass.plans.feed import flagged_feed_approaches
+from closepass.plans.json_sql import FEED_CTE, number_sql
 from closepass.schemas import SENTRY_OBJECT
 from closepass.session import new_run_folder
 from closepass.sources import read_table
@@ -144,3 +145,91 @@ def risk_response_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def risk_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return change_history(summary_rows(read_table(spark, folder, "risk_responses")))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _int_sql(expr: str) -> str:
+    d = number_sql(expr)
+    return f"CASE WHEN {d} = floor({d}) THEN CAST({d} AS INTEGER) END"
+
+
+_SUMMARY_SQL = {
+    "method": "s ->> 'method'",
+    "pdate": "TRY_CAST(s ->> 'pdate' AS TIMESTAMP)",
+    "cdate": "TRY_CAST(s ->> 'cdate' AS TIMESTAMP)",
+    "first_obs": "TRY_CAST(split_part(s ->> 'first_obs', '.', 1) AS DATE)",
+    "last_obs": "TRY_CAST(split_part(s ->> 'last_obs', '.', 1) AS DATE)",
+}
+_INT_FIELDS = ("n_imp", "ndop", "ndel", "nsat")
+
+
+def _summary_sql(field: str) -> str:
+    if field in _SUMMARY_SQL:
+        return _SUMMARY_SQL[field]
+    leaf = f"(s ->> '{field}')"
+    return _int_sql(leaf) if field in _INT_FIELDS else number_sql(leaf)
+
+
+SUMMARY_COLUMNS_SQL = ", ".join(f"{_summary_sql(c)} AS {c}" for c in SUMMARY_COLUMNS)
+
+RISK_CTE = f"""
+r AS (SELECT DISTINCT response_id, neo_id, fetched_at, body FROM risk_responses),
+u AS (SELECT response_id, neo_id, fetched_at, body::JSON -> 'summary' AS s FROM r
+      WHERE json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body::JSON -> 'summary') = 'OBJECT'),
+typed AS (SELECT response_id, fetched_at, CAST(neo_id AS INTEGER) AS id, {SUMMARY_COLUMNS_SQL} FROM u),
+latest AS (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, response_id DESC) = 1)
+"""
+
+PARSE_RISK_RESPONSES_SQL = f"WITH {RISK_CTE} SELECT * FROM typed"
+
+OBSERVATION_DATE_CLEAN_SQL = f"""
+WITH {RISK_CTE}
+SELECT u.response_id, s ->> 'first_obs' AS first_obs_raw, s ->> 'last_obs' AS last_obs_raw,
+       t.first_obs, t.last_obs
+FROM u JOIN typed t ON u.response_id = t.response_id
+"""
+
+LATEST_RISK_SUMMARY_SQL = f"""
+WITH {RISK_CTE}
+SELECT {", ".join(LATEST_COLUMNS)} FROM latest
+"""
+
+RISK_CHANGE_HISTORY_SQL = f"""
+WITH {RISK_CTE}
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS seq, response_id, fetched_at, ip, energy,
+       ip - lag(ip) OVER w AS ip_change, energy - lag(energy) OVER w AS energy_change
+FROM typed WINDOW w AS (PARTITION BY id ORDER BY fetched_at, response_id)
+"""
+
+RISK_RESPONSE_REJECTS_SQL = """
+WITH r AS (SELECT DISTINCT response_id, neo_id, fetched_at, body FROM risk_responses)
+SELECT response_id, neo_id, fetched_at,
+       CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN 'no_summary' ELSE 'bad_json' END AS reason
+FROM r
+WHERE NOT (json_valid(body) AND json_type(body) = 'OBJECT' AND coalesce(json_type(body::JSON -> 'summary') = 'OBJECT', false))
+"""
+
+_FLAGGED_SQL = """
+flagged AS (SELECT page_id, object_idx, approach_idx, TRY_CAST(obj ->> 'id' AS INTEGER) AS id FROM apprs
+            WHERE TRY_CAST(obj ->> 'is_sentry_object' AS BOOLEAN))
+"""
+
+RISK_ENRICHMENT_SQL = f"""
+WITH {FEED_CTE}, {RISK_CTE}, {_FLAGGED_SQL}
+SELECT f.page_id, f.object_idx, f.approach_idx, f.id, {", ".join(f"l.{c}" for c in SUMMARY_COLUMNS)}
+FROM flagged f JOIN latest l ON f.id = l.id
+"""
+
+RISK_LOOKUP_MISSES_SQL = f"""
+WITH {FEED_CTE}, {_FLAGGED_SQL},
+per_id AS (SELECT id, count(*) AS approaches FROM flagged WHERE id IS NOT NULL GROUP BY id),
+landed AS (SELECT neo_id AS id,
+                  bool_or(json_valid(body) AND json_type(body) = 'OBJECT'
+                          AND coalesce(json_type(body::JSON -> 'summary') = 'OBJECT', false)) AS usable
+           FROM risk_responses GROUP BY neo_id)
+SELECT p.id, CASE WHEN l.id IS NULL THEN 'never_fetched' ELSE 'no_summary' END AS reason, p.approaches
+FROM per_id p LEFT JOIN landed l ON p.id = l.id
+WHERE NOT coalesce(l.usable, false)
+"""
