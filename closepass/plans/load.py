@@ -105,15 +105,25 @@ def enrich_flagged(flagged: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.select(*LINEAGE, *[F.col(f.name) for f in SENTRY_OBJECT.fields])
 
 
-def load_frames(pages: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
-    """All five tables of a load over `pages`, as lazy frames (no write)."""
-    accepted = clean_approaches(pages).filter("name_ok")
+def accepted_approaches(pages: DataFrame) -> DataFrame:
+    """Approach rows the load accepts: cleaned, with names that fit the table."""
+    return clean_approaches(pages).filter("name_ok")
+
+
+def tables_of(accepted: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+    """The five tables as projections of accepted approaches (persist `accepted` when
+    writing several of them)."""
     frames = split_tables(accepted)
     latest = latest_summaries(summary_rows(responses, collapse_copies=False))
     frames["sentry_object"] = enrich_flagged(flagged_approaches(accepted), latest)
     return frames
 
 
+def load_frames(pages: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+    """All five tables of a load over `pages`, as lazy frames (no write)."""
+    return tables_of(accepted_approaches(pages), responses)
+
+
 def run_concurrently(jobs: list[Callable[[], None]]) -> None:
     """Run independent Spark jobs (such as the writes of the five tables) at the same
     time, so their tasks share the cluster and their commits overlap; the first failure
@@ -170,11 +180,9 @@ def load_days(
     day_list = [_day_literal(d) for d in days] if days is not None else None
     if day_list is not None:
         pages = pages.filter(F.col("feed_date").isin(day_list))
-    accepted = clean_approaches(pages).filter("name_ok").persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = accepted_approaches(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = split_tables(accepted)
-        latest = latest_summaries(summary_rows(responses, collapse_copies=False))
-        frames["sentry_object"] = enrich_flagged(flagged_approaches(accepted), latest)
+        frames = tables_of(accepted, responses)
         frames[QUARANTINE] = quarantine(pages)
 
         def write(name: str, frame: DataFrame) -> None:

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 
 from closepass.plans.feed import approaches_with_day
 from closepass.plans.quarantine import quarantine
-from closepass.plans.load import load_frames, written_schema
+from closepass.plans.load import accepted_approaches, run_concurrently, tables_of, written_schema
 from closepass.plans.risk import LATEST_COLUMNS
 from closepass.schemas import FEED_PAGES, RISK_RESPONSES
 from closepass.sources.feed import APPROACH_KEY
@@ -81,12 +81,17 @@ def feed_load_batch(
 
     def run(batch: DataFrame, batch_id: int) -> None:
         pages = new_pages(spark, batch, warehouse, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        accepted = accepted_approaches(pages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, frame in load_frames(pages, responses).items():
-                _write_batch(frame, f"{warehouse}/{name}", batch_id)
-            _write_batch(quarantine(pages), f"{warehouse}/{QUARANTINE}", batch_id)
+            frames = tables_of(accepted, responses)
+            frames[QUARANTINE] = quarantine(pages)
+            run_concurrently(
+                [lambda n=name, f=frame: _write_batch(f, f"{warehouse}/{n}", batch_id) for name, frame in frames.items()]
+            )
+            # Written last: a batch whose tables are not all written is not yet seen.
             _write_batch(pages.select("page_id", "feed_date").distinct(), f"{warehouse}/{SEEN}", batch_id)
         finally:
+            accepted.unpersist()
             pages.unpersist()
 
     return run
