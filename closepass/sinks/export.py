@@ -96,3 +96,11 @@ __all__ = [
     "read_csv_export",
     "read_table",
 ]
+
+
+# Reading the export back gives the table itself.
+CSV_EXPORT_SQL = """
+SELECT id, name, absolute_magnitude, is_potentially_hazardous_asteroid, is_sentry_object,
+       close_approach_date, orbiting_body
+FROM space_objects
+"""
