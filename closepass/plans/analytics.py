@@ -19,7 +19,7 @@ from closepass.functions import (
     range_text,
     tsar_bombs,
 )
-from closepass.operators.topk import rank_first, top_pairs_by_key
+from closepass.operators.topk import collect_first, top_pairs_by_key
 from closepass.sources import read_table
 
 # Unit suffixes of the size range view and the columns they format.
@@ -171,8 +171,10 @@ def largest_top(space_objects: DataFrame, estimated_size: DataFrame, k: int = 10
         .groupBy("id")
         .agg(F.max("estimated_diameter_max_km").alias("diameter_max_km"))
     )
-    top = rank_first(per_id, [F.desc("diameter_max_km"), F.asc("id")], k)
-    named = top.join(smallest_names(space_objects.join(top.select("id"), "id", "left_semi")), "id", "left")
+    top = collect_first(per_id, [F.desc("diameter_max_km"), F.asc("id")], k)
+    ids = [row.id for row in top.collect()]
+    names = smallest_names(space_objects.filter(F.col("id").isin(ids)))
+    named = top.join(names, "id", "left")
     return named.select("rank", "id", "name", "diameter_max_km").orderBy("rank")
 
 
@@ -183,9 +185,10 @@ def energy_top(space_objects: DataFrame, sentry_object: DataFrame, k: int = 10)
         .groupBy("id")
         .agg(F.max("energy").alias("energy"))
     )
-    top = rank_first(per_id, [F.desc("energy"), F.asc("id")], k)
+    top = collect_first(per_id, [F.desc("energy"), F.asc("id")], k)
+    ids = [row.id for row in top.collect()]
     flags = (
-        space_objects.join(top.select("id"), "id", "left_semi")
+        space_objects.filter(F.col("id").isin(ids))
         .groupBy("id")
         .agg(
             F.min("name").alias("name"),
