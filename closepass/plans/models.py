@@ -6,10 +6,13 @@ fitted coefficients reach the Spark driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,9 +47,17 @@ def _log10_positive(c: str):
 HAZARD_FEATURES = ["absolute_magnitude", "log_diameter", "log_miss", "speed_km_s"]
 
 
+# Feature sets compared on the validation split: magnitude alone, and all four features.
+FEATURE_SETS = [["absolute_magnitude_i"], [f"{c}_i" for c in HAZARD_FEATURES]]
+
+
 def hazard_probabilities(examples: DataFrame) -> DataFrame:
     """Train a logistic regression on the non-held-out asteroids and score the held-out
-    ones: id, label and the predicted probability of being hazardous."""
+    ones: id, label and the predicted probability of being hazardous.
+
+    The feature set is chosen on a validation split of the training asteroids only (area
+    under the ROC curve), so features that carry no signal are left out instead of adding
+    noise to the ranking."""
     feats = examples.select(
         "id",
         "label",
@@ -58,15 +69,33 @@ def hazard_probabilities(examples: DataFrame) -> DataFrame:
     held = (F.col("id") % HOLDOUT_MODULUS) == 0
     train = feats.filter(~held).withColumn("y", F.col("label").cast("double"))
     test = feats.filter(held)
+    # One row per asteroid; kept while the candidates are fitted so the feed is decoded once.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    assembler = VectorAssembler(inputCols=FEATURE_SETS[-1], outputCol="raw")
+    regression = LogisticRegression(
+        featuresCol="features", labelCol="y", maxIter=50, tol=1e-5, regParam=0.01
+    )
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=HAZARD_FEATURES, outputCols=[f"{c}_i" for c in HAZARD_FEATURES]),
-            VectorAssembler(inputCols=[f"{c}_i" for c in HAZARD_FEATURES], outputCol="raw"),
+            assembler,
             StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-            LogisticRegression(featuresCol="features", labelCol="y", regParam=0.001, maxIter=100),
+            regression,
         ]
     )
-    model = pipeline.fit(train)
+    grid = ParamGridBuilder().addGrid(assembler.inputCols, FEATURE_SETS).build()
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=grid,
+        evaluator=BinaryClassificationEvaluator(labelCol="y", metricName="areaUnderROC"),
+        trainRatio=0.75,
+        seed=SEED,
+        parallelism=len(FEATURE_SETS),
+    )
+    try:
+        model = search.fit(train).bestModel
+    finally:
+        train.unpersist()
     scored = model.transform(test)
     return scored.select(
         F.col("id").cast("int").alias("id"),
