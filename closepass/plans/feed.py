@@ -83,7 +83,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
 def requested_day_objects(pages: DataFrame) -> DataFrame:
     """Objects under each page's requested day: their position, id and approach count."""
     rows = feed_objects(
-        pages, ["feed_date", F.col("id").try_cast("int").alias("id"), "approach_count"]
+        pages, ["feed_date", F.col("id").try_cast("int").alias("id"), "approach_count"], needs={"id"}
     )
     return rows.select(
         "page_id",
@@ -185,6 +185,7 @@ def url_prefixes(pages: DataFrame) -> DataFrame:
             lookup_page_prefix("nasa_url").alias("nasa_url"),
             api_link_prefix("link_self").alias("link_self"),
         ],
+        needs={"nasa_url", "link_self"},
     )
     return stack_tagged(rows, APPROACH_KEY, ["nasa_url", "link_self"], "type", "link").select(
         "type", "link"
@@ -192,12 +193,12 @@ def url_prefixes(pages: DataFrame) -> DataFrame:
 
 
 def approach_times(pages: DataFrame) -> DataFrame:
-    rows = feed_approaches(pages, [F.col("close_approach_date").alias("raw")])
+    rows = feed_approaches(pages, [F.col("close_approach_date").alias("raw")], needs={"close_approach_date"})
     return rows.select(*APPROACH_KEY, "raw", approach_time("raw").alias("parsed"))
 
 
 def cleaned_names(pages: DataFrame) -> DataFrame:
-    rows = feed_objects(pages, [F.col("name").alias("raw")])
+    rows = feed_objects(pages, [F.col("name").alias("raw")], needs={"name"})
     clean = remove_parentheses("raw")
     return rows.select(
         *OBJECT_KEY, "raw", clean.alias("clean"), F.char_length(clean).cast("int").alias("char_length")
@@ -338,7 +339,11 @@ def schema_drift(pages: DataFrame) -> DataFrame:
 def approaches_with_day(pages: DataFrame, columns: list) -> DataFrame:
     """Feed approaches with `day`: the calendar date of the approach time (null when the
     time does not read)."""
-    rows = feed_approaches(pages, [approach_time("close_approach_date").alias("_t"), *columns])
+    rows = feed_approaches(
+        pages,
+        [approach_time("close_approach_date").alias("_t"), *columns],
+        needs={"close_approach_date", *[c for c in columns if isinstance(c, str)]},
+    )
     return rows.withColumn("day", F.to_date("_t")).drop("_t")
 
 
@@ -558,6 +563,7 @@ def closest_approach_by_approach(spark: SparkSession, folder: str) -> DataFrame:
             "miss_distance_lunar",
             approach_time("close_approach_date").alias("close_approach_date"),
         ],
+        needs={"name", "miss_distance_kilometers", "miss_distance_lunar", "close_approach_date"},
     )
     return rows.orderBy(F.asc_nulls_first("miss_distance_kilometers"))
 

@@ -116,17 +116,52 @@ def all_day_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) ->
     )
 
 
-def object_columns(skip_approaches: bool = True) -> list[Column]:
+def _keep(dtype: T.StructType, wanted, prefix: str = "") -> T.StructType:
+    """`dtype` reduced to the leaves whose flattened name is in `wanted`."""
+    fields = []
+    for field in dtype.fields:
+        path = f"{prefix}{field.name}"
+        if isinstance(field.dataType, T.StructType):
+            inner = _keep(field.dataType, wanted, f"{path}.")
+            if inner.fields:
+                fields.append(T.StructField(field.name, inner))
+        elif RENAME_MAP.get(path, path) in wanted:
+            fields.append(field)
+    return T.StructType(fields)
+
+
+def object_schema(needed=None) -> T.StructType:
+    """The feed object schema reduced to what a query needs (all of it for None).
+
+    `needed` holds flattened column names (`name`, `miss_distance_kilometers`, ...).
+    Decoding only those leaves lets the JSON parser skip the rest of each object. The
+    approach list is always kept, with at least one leaf, so approaches can be counted
+    and exploded."""
+    if needed is None:
+        return FEED_OBJECT
+    wanted = set(needed)
+    approach = _keep(APPROACH, wanted)
+    if not approach.fields:
+        approach = T.StructType([APPROACH["orbiting_body"]])
+    top = _keep(
+        T.StructType([f for f in FEED_OBJECT.fields if f.name != "close_approach_data"]), wanted
+    )
+    return T.StructType(list(top.fields) + [T.StructField("close_approach_data", T.ArrayType(approach))])
+
+
+def object_columns(object_type: T.StructType = FEED_OBJECT) -> list[Column]:
     """The object's leaves, flattened and renamed as the load names them."""
-    skip = ("close_approach_data",) if skip_approaches else ()
-    return flatten_struct("obj", FEED_OBJECT, RENAME_MAP, skip=skip)
+    return flatten_struct("obj", object_type, RENAME_MAP, skip=("close_approach_data",))
 
 
-def approach_text(pages: DataFrame) -> DataFrame:
-    """One row per close approach of each requested-day object, every leaf as text with
+def approach_text(pages: DataFrame, needed=None) -> DataFrame:
+    """One row per close approach of each requested-day object, its leaves as text with
     the load's column names (copies of a page not yet collapsed). An approach is paired
-    only with its own object; objects without approaches give no row."""
-    objects = requested_objects(pages)
+    only with its own object; objects without approaches give no row. With `needed`,
+    only those flattened columns are decoded and returned."""
+    object_type = object_schema(needed)
+    approach_type = object_type["close_approach_data"].dataType.elementType
+    objects = requested_objects(pages, object_type)
     exploded = objects.select(
         "page_id",
         "feed_date",
@@ -141,8 +176,8 @@ def approach_text(pages: DataFrame) -> DataFrame:
         "fetched_at",
         F.col("object_idx").cast("int").alias("object_idx"),
         F.col("approach_idx").cast("int").alias("approach_idx"),
-        *object_columns(),
-        *flatten_struct("appr", APPROACH, RENAME_MAP),
+        *object_columns(object_type),
+        *flatten_struct("appr", approach_type, RENAME_MAP),
     )
 
 
@@ -175,28 +210,41 @@ def once_per_key(rows: DataFrame, key: list[str], columns: list) -> DataFrame:
     return rows.select(*key, *extra).distinct()
 
 
-def feed_approaches(pages: DataFrame, columns: list | None = None) -> DataFrame:
+def _needed(columns: list | None, needs) -> set | None:
+    if needs is not None:
+        return set(needs)
+    if columns is None or not all(isinstance(c, str) for c in columns):
+        return None
+    return set(columns)
+
+
+def feed_approaches(pages: DataFrame, columns: list | None = None, needs=None) -> DataFrame:
     """The feed as flat, typed approach rows with the load's column names, each
     (page_id, object_idx, approach_idx) once even when its page was landed twice.
-    Pass `columns` to keep only what a query needs (the key is always kept)."""
-    rows = typed_approaches(approach_text(pages))
+
+    Pass `columns` to keep only what a query needs (the key is always kept); only those
+    leaves are then decoded. When `columns` holds expressions, `needs` names the
+    flattened columns they read."""
+    rows = typed_approaches(approach_text(pages, _needed(columns, needs)))
     return once_per_key(rows, APPROACH_KEY, columns if columns is not None else rows.columns)
 
 
-def object_rows(pages: DataFrame) -> DataFrame:
+def object_rows(pages: DataFrame, needed=None) -> DataFrame:
     """Requested-day objects, flattened, copies not yet collapsed."""
-    objects = requested_objects(pages)
+    object_type = object_schema(needed)
+    objects = requested_objects(pages, object_type)
     return objects.select(
         "page_id",
         "feed_date",
         "fetched_at",
         F.col("object_idx").cast("int").alias("object_idx"),
-        *object_columns(),
+        *object_columns(object_type),
         F.coalesce(F.size("obj.close_approach_data"), F.lit(0)).alias("approach_count"),
     )
 
 
-def feed_objects(pages: DataFrame, columns: list | None = None) -> DataFrame:
-    """Requested-day objects, flattened, each (page_id, object_idx) once."""
-    rows = object_rows(pages)
+def feed_objects(pages: DataFrame, columns: list | None = None, needs=None) -> DataFrame:
+    """Requested-day objects, flattened, each (page_id, object_idx) once; like
+    `feed_approaches`, only the leaves named by `columns` or `needs` are decoded."""
+    rows = object_rows(pages, _needed(columns, needs))
     return once_per_key(rows, OBJECT_KEY, columns if columns is not None else rows.columns)
