@@ -39,6 +39,7 @@ from closepass.sources.feed import (
     decode_pages,
     feed_approaches,
     feed_objects,
+    object_schema,
     requested_objects,
 )
 
@@ -416,7 +417,7 @@ def day_coverage(pages: DataFrame) -> DataFrame:
     """Per requested day: pages, refused pages, undecodable pages, approaches under the
     requested key, pages landed late, and the last landing time. Approaches are counted
     inside each page's document, without exploding it."""
-    decoded = decode_pages(pages)
+    decoded = decode_pages(pages, object_schema(set()))
     listed = F.try_element_at(F.col("doc.near_earth_objects"), day_key("feed_date"))
     approaches = F.aggregate(
         F.coalesce(listed, F.array()),

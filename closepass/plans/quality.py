@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from closepass.schemas import APPROACH_TABLES, LENGTH_LIMITS, SPACE_OBJECTS, TABLES
 from closepass.sources import read_table
+from closepass.sources.feed import decode_pages, object_schema
 
 # Unit factors of the size table and the relative tolerance of the unit check.
 METERS_PER_KM = 1000.0
@@ -48,7 +49,6 @@ def rows_per_table(tables: dict[str, DataFrame]) -> DataFrame:
 def missing_days(space_objects: DataFrame, pages: DataFrame) -> DataFrame:
     """Days between the first and last loaded approach without any row, with the pages
     landed for that day and how many of them could be loaded."""
-    from closepass.sources.feed import decode_pages  # feed decoding is only needed here
 
     days = space_objects.select(F.to_date("close_approach_date").alias("day")).filter(
         F.col("day").isNotNull()
@@ -57,7 +57,7 @@ def missing_days(space_objects: DataFrame, pages: DataFrame) -> DataFrame:
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     empty = calendar.join(days.distinct(), "day", "left_anti")
     landed = (
-        decode_pages(pages.select("page_id", "feed_date", "http_status", "body"))
+        decode_pages(pages.select("page_id", "feed_date", "http_status", "body"), object_schema(set()))
         .select(
             "page_id",
             F.col("feed_date").alias("day"),

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from closepass.functions import approach_time, parse_number, remove_parentheses
 from closepass.plans.json_sql import CLEAN_NAME_SQL, FEED_CTE, number_sql, time_sql
 from closepass.schemas import LENGTH_LIMITS
-from closepass.sources.feed import NUMBER_COLUMNS, approach_text, day_key, decode_pages
+from closepass.sources.feed import (
+    NUMBER_COLUMNS,
+    approach_text,
+    day_key,
+    decode_pages,
+    object_schema,
+)
 
 PAGE_REASONS = ("http_error", "bad_json", "no_day")
 APPROACH_REASONS = ("name_too_long", "bad_number", "bad_time")
@@ -23,7 +29,7 @@ def quarantine(pages: DataFrame) -> DataFrame:
     the requested day. Approach level, first applicable: 'name_too_long',
     'bad_number' (a numeric text that is no number), 'bad_time' (an unreadable time).
     """
-    decoded = decode_pages(pages)
+    decoded = decode_pages(pages, object_schema(set()))
     has_day = F.map_contains_key(F.col("doc.near_earth_objects"), day_key("feed_date"))
     page_reason = (
         F.when(F.col("http_status") != 200, F.lit("http_error"))
@@ -39,7 +45,7 @@ def quarantine(pages: DataFrame) -> DataFrame:
         "body",
     ).filter(F.col("reason").isNotNull())
 
-    text = approach_text(pages)
+    text = approach_text(pages, {"name", "close_approach_date", *NUMBER_COLUMNS})
     numbers_bad = F.lit(False)
     for name in NUMBER_COLUMNS:
         raw = text[name]
