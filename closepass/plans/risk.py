@@ -7,9 +7,10 @@ kept, and each asteroid's latest summary joins the flagged feed approaches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closepass.operators.sequence import sequence_within_groups
 from closepass.plans.feed import flagged_feed_approaches
 from closepass.plans.json_sql import FEED_CTE, number_sql
 from closepass.schemas import SENTRY_OBJECT
@@ -70,17 +71,19 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 
 def change_history(summaries: DataFrame) -> DataFrame:
     """Successive usable summaries per asteroid, numbered by landing order, with the
-    change of impact probability and energy since the previous one."""
-    w = Window.partitionBy("id").orderBy("fetched_at", "response_id")
-    return summaries.select(
+    change of impact probability and energy since the previous one. An asteroid fetched
+    very often is numbered in several blocks, never in one task."""
+    rows = summaries.select("id", "response_id", "fetched_at", "ip", "energy")
+    seq = sequence_within_groups(rows, "id", ["fetched_at", "response_id"], ["ip", "energy"])
+    return seq.select(
         "id",
-        F.row_number().over(w).cast("int").alias("seq"),
+        "seq",
         "response_id",
         "fetched_at",
         "ip",
         "energy",
-        (F.col("ip") - F.lag("ip").over(w)).alias("ip_change"),
-        (F.col("energy") - F.lag("energy").over(w)).alias("energy_change"),
+        (F.col("ip") - F.col("prev_ip")).alias("ip_change"),
+        (F.col("energy") - F.col("prev_energy")).alias("energy_change"),
     )
 
 

@@ -165,11 +165,37 @@ def test_redaction_and_requests(spark):
     assert len(urls) == 3
 
 
-def test_copies_do_not_cross_the_shuffle_as_json(spark):
-    """Page copies are collapsed after flattening: no exchange carries the JSON body,
-    and the body is decoded once per page."""
-    text = plan_text(feed_approaches(sample_pages(spark), ["id", "name"]))
-    for section in text.split("\n\n"):
-        if ") Exchange" in section:
-            assert "body" not in section
+def _exchanges(text):
+    return [section for section in text.split("\n\n") if ") Exchange" in section]
+
+
+def test_split_scan_never_shuffles_json(spark, tmp_path):
+    """A finely split scan is decoded where it lies: copies are collapsed after
+    flattening, so no exchange carries the JSON body, and each body is decoded once."""
+    cores = spark.sparkContext.defaultParallelism
+    sample_pages(spark).repartition(cores * 2).write.parquet(str(tmp_path / "pages"))
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+        spark.conf.set("spark.sql.files.openCostInBytes", "1024")
+        pages = spark.read.parquet(str(tmp_path / "pages"))
+        assert pages.rdd.getNumPartitions() >= cores
+        text = plan_text(feed_approaches(pages, ["id", "name"]))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    exchanges = _exchanges(text)
+    assert len(exchanges) == 1
+    assert "body" not in exchanges[0]
     assert text.count("from_json(") <= 2
+
+
+def test_coarse_scan_is_spread_once(spark, tmp_path):
+    """One large file is spread by page_id before decoding; that exchange also serves
+    the collapsing of copies, so there is no second one."""
+    sample_pages(spark).coalesce(1).write.parquet(str(tmp_path / "one"))
+    pages = spark.read.parquet(str(tmp_path / "one"))
+    text = plan_text(feed_approaches(pages, ["id", "name"]))
+    exchanges = _exchanges(text)
+    assert len(exchanges) == 1
+    assert "hashpartitioning(page_id" in exchanges[0]
