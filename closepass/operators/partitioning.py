@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Redistribute by `key` when the scan yields fewer partitions than the session can
-    run at once (a few large, unsplittable row groups), so heavy per-row work such as
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread the rows over as many partitions as the session runs at once when the scan
+    yields fewer (a few large, unsplittable row groups), so heavy per-row work such as
     JSON decoding uses every core. A scan that is already split finely, as at cluster
     scale, is returned unchanged and nothing moves.
 
-    Hash partitioning on `key` also satisfies a later aggregation grouped by `key` and
-    other columns, so collapsing copies of a row afterwards needs no further shuffle.
+    Rows are dealt out round-robin, not by a key: copies of a landed page are identical
+    rows, so any key would send all copies of a much-repeated page to one task.
     """
     if df.isStreaming:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, key)
+    return df.repartition(cores)
 
 
 def balanced_for_write(df: DataFrame, column: str) -> DataFrame:

@@ -66,7 +66,7 @@ def decode_pages(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -> Dat
     hold are checked once more as plain JSON, lazily, so valid pages are parsed only once.
     """
     doc = F.from_json("body", feed_document(object_type), JSON_OPTIONS)
-    decoded = spread_small_scan(pages, "page_id").withColumn("doc", doc)
+    decoded = spread_small_scan(pages).withColumn("doc", doc)
     fits = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     is_object = F.coalesce(
         F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"), F.lit(False)
@@ -90,7 +90,7 @@ def requested_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -
     with a valid body (copies of a page not yet collapsed). Other day keys are ignored; a
     missing key or an empty list gives no row."""
     listed = F.try_element_at(_day_map(object_type), day_key("feed_date"))
-    ok = spread_small_scan(pages.filter(F.col("http_status") == 200), "page_id")
+    ok = spread_small_scan(pages.filter(F.col("http_status") == 200))
     return ok.select(
         "page_id",
         "feed_date",
@@ -101,7 +101,7 @@ def requested_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -
 
 def all_day_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -> DataFrame:
     """One row per (page, day key, object) over every key of each usable page."""
-    days = spread_small_scan(pages.filter(F.col("http_status") == 200), "page_id").select(
+    days = spread_small_scan(pages.filter(F.col("http_status") == 200)).select(
         "page_id",
         "feed_date",
         "fetched_at",

@@ -190,12 +190,13 @@ def test_split_scan_never_shuffles_json(spark, tmp_path):
     assert text.count("from_json(") <= 2
 
 
-def test_coarse_scan_is_spread_once(spark, tmp_path):
-    """One large file is spread by page_id before decoding; that exchange also serves
-    the collapsing of copies, so there is no second one."""
+def test_coarse_scan_is_spread_round_robin(spark, tmp_path):
+    """One large file is dealt out over all cores before decoding; the copies are then
+    collapsed by a second exchange that carries only the flattened columns."""
     sample_pages(spark).coalesce(1).write.parquet(str(tmp_path / "one"))
     pages = spark.read.parquet(str(tmp_path / "one"))
     text = plan_text(feed_approaches(pages, ["id", "name"]))
     exchanges = _exchanges(text)
-    assert len(exchanges) == 1
-    assert "hashpartitioning(page_id" in exchanges[0]
+    assert len(exchanges) == 2
+    assert "RoundRobinPartitioning" in exchanges[0]
+    assert "body" not in exchanges[1]
