@@ -26,15 +26,13 @@ from closepass.operators.reshape import stack_tagged
 from closepass.plans.load import clean_approaches
 from closepass.plans.json_sql import FEED_CTE, number_sql, time_sql
 from closepass.plans.quarantine import quarantine
-from closepass.schemas import LENGTH_LIMITS, OBJECT_FIELDS
+from closepass.schemas import OBJECT_FIELDS
 from closepass.session import new_run_folder
 from closepass.sources import read_table
 from closepass.sources.feed import (
     APPROACH_KEY,
-    NUMBER_COLUMNS,
     OBJECT_KEY,
     all_day_objects,
-    approach_text,
     day_key,
     decode_pages,
     feed_approaches,
