@@ -148,6 +148,24 @@ def write_day(frame: DataFrame, table_folder: str, day: dt.date) -> None:
     )
 
 
+def replace_days(frame: DataFrame, table_folder: str, days: list[dt.date]) -> None:
+    """Replace the given days of a table with `frame`: one write with dynamic partition
+    overwrite for the days that have rows, and an explicit empty overwrite for requested
+    days that have none, so a reload never keeps stale rows. Other days are untouched."""
+    present = {row[0] for row in frame.select("feed_date").distinct().collect()}
+    if present:
+        (
+            balanced_for_write(frame, "feed_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("feed_date")
+            .parquet(table_folder)
+        )
+    for day in days:
+        if day not in present:
+            write_day(frame.limit(0), table_folder, day)
+
+
 def append_days(frame: DataFrame, table_folder: str) -> None:
     balanced_for_write(frame, "feed_date").write.mode("append").partitionBy("feed_date").parquet(
         table_folder
@@ -188,8 +206,7 @@ def load_days(
         def write(name: str, frame: DataFrame) -> None:
             folder = f"{warehouse}/{name}"
             if replace and day_list is not None:
-                for day in day_list:
-                    write_day(frame.filter(F.col("feed_date") == F.lit(day)), folder, day)
+                replace_days(frame, folder, day_list)
             elif name != "sentry_object" or not frame.isEmpty():
                 append_days(frame, folder)
 
