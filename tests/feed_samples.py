@@ -92,6 +92,7 @@ def sample_pages(spark):
         (1, DAY, 1, at, 200, good),
         (1, DAY, 1, at, 200, good),
         (2, DAY, 2, at, 429, json.dumps({"error": {"code": 429}})),
+        # A deliberately truncated body, made up for the test.
         (3, DAY, 3, at, 200, good[: len(good) // 2]),
         (4, DAY, 4, at, 200, document({"2024-09-13": [neo(2000009, "(x)", [approach()])]})),
         (5, DAY, 5, at, 200, document({"2024-09-14": []})),

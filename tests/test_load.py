@@ -73,6 +73,7 @@ def test_reload_equals_one_load_and_clears_an_emptied_day(spark):
 
 def test_backfill_loads_only_unloaded_days(spark):
     pages, responses = sample_pages(spark), sample_responses(spark)
+    # A made-up loaded row marking 2024-09-15 as already loaded.
     loaded = spark.createDataFrame(
         [(1, "x", None, None, None, dt.datetime(2024, 9, 15, 1, 0), "Earth")], SPACE_OBJECTS
     )

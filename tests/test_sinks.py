@@ -10,6 +10,7 @@ from closepass.sinks.export import append_to_database, export_csv, read_csv_expo
 
 
 def test_csv_round_trip_keeps_every_value(spark):
+    # Made-up rows with awkward text: commas, quotes, a line break, empty text, Unicode.
     rows = [
         (1, "O'Neil, 2001 AB", 20.17, True, False, dt.datetime(2024, 9, 14, 21, 36), "Earth"),
         (1, "O'Neil, 2001 AB", 20.17, True, False, dt.datetime(2024, 9, 14, 21, 36), "Earth"),
