@@ -38,6 +38,7 @@ from closepass.sources.feed import (
     feed_approaches,
     feed_objects,
     object_schema,
+    read_pages,
     requested_objects,
 )
 
@@ -54,7 +55,7 @@ LATE_AFTER_DAYS = 2
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_pages")
+    return read_pages(spark, folder)
 
 
 # ---------------------------------------------------------------- decoding and picking

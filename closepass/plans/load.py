@@ -37,7 +37,7 @@ from closepass.plans.json_sql import FEED_CTE, LOADED_APPROACHES_CTE
 from closepass.plans.quarantine import quarantine
 from closepass.session import new_run_folder
 from closepass.sources import read_table
-from closepass.sources.feed import APPROACH_KEY, feed_approaches
+from closepass.sources.feed import APPROACH_KEY, feed_approaches, read_pages
 from closepass.sources.risk import latest_summaries, summary_rows
 
 LINEAGE = ["page_id", "object_idx", "approach_idx", "feed_date"]
@@ -216,7 +216,7 @@ def load_days(
 
 
 def _feed_and_risk(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "feed_pages"), read_table(spark, folder, "risk_responses")
+    return read_pages(spark, folder), read_table(spark, folder, "risk_responses")
 
 
 def _space_objects_of(spark: SparkSession, warehouse: str, day=None) -> DataFrame:

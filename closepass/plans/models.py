@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.sources import read_table
-from closepass.sources.feed import APPROACH_KEY, feed_approaches
+from closepass.sources.feed import APPROACH_KEY, feed_approaches, read_pages
 
 # Ids whose value modulo HOLDOUT_MODULUS is 0 are held out from training.
 HOLDOUT_MODULUS = 5
@@ -182,7 +182,7 @@ _EXAMPLE_COLUMNS = [
 
 
 def hazard_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    pages = read_table(spark, folder, "feed_pages")
+    pages = read_pages(spark, folder)
     return hazard_probabilities(hazard_examples(feed_approaches(pages, _EXAMPLE_COLUMNS)))
 
 
@@ -193,7 +193,7 @@ def diameter_magnitude_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approach_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    pages = read_table(spark, folder, "feed_pages")
+    pages = read_pages(spark, folder)
     rows = feed_approaches(
         pages,
         ["id", "relative_velocity_km_per_sec", "miss_distance_kilometers", "estimated_diameter_max_km"],

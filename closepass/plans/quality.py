@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closepass.schemas import APPROACH_TABLES, LENGTH_LIMITS, SPACE_OBJECTS, TABLES
 from closepass.sources import read_table
-from closepass.sources.feed import decode_pages, object_schema
+from closepass.sources.feed import decode_pages, object_schema, read_pages
 
 # Unit factors of the size table and the relative tolerance of the unit check.
 METERS_PER_KM = 1000.0
@@ -260,7 +260,7 @@ def load_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_days_report(spark: SparkSession, folder: str) -> DataFrame:
-    return missing_days(read_table(spark, folder, "space_objects"), read_table(spark, folder, "feed_pages"))
+    return missing_days(read_table(spark, folder, "space_objects"), read_pages(spark, folder))
 
 
 def retried_day_detection(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from closepass.plans.json_sql import FEED_CTE, number_sql
 from closepass.schemas import SENTRY_OBJECT
 from closepass.session import new_run_folder
 from closepass.sources import read_table
-from closepass.sources.feed import APPROACH_KEY
+from closepass.sources.feed import APPROACH_KEY, read_pages
 from closepass.sources.risk import decode_responses, latest_summaries, summary_rows
 
 SUMMARY_COLUMNS = [f.name for f in SENTRY_OBJECT.fields if f.name != "id"]
@@ -91,7 +91,7 @@ def change_history(summaries: DataFrame) -> DataFrame:
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "feed_pages"), read_table(spark, folder, "risk_responses")
+    return read_pages(spark, folder), read_table(spark, folder, "risk_responses")
 
 
 def risk_enrichment(spark: SparkSession, folder: str) -> DataFrame:

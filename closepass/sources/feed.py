@@ -12,13 +12,14 @@ flattened values in the shuffle, never its JSON text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closepass.functions import parse_flag, parse_number
 from closepass.operators.partitioning import spread_small_scan
 from closepass.operators.reshape import flatten_struct
+from closepass.sources.tables import read_table
 from closepass.schemas import (
     APPROACH,
     CORRUPT,
@@ -54,6 +55,13 @@ NUMBER_COLUMNS = (
 FLAG_COLUMNS = ("is_potentially_hazardous_asteroid", "is_sentry_object")
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed feed pages of `folder`. A scan that yields fewer partitions than the
+    session runs at once (a few large row groups) is spread by `page_id`, so decoding uses
+    every core; that partitioning also serves the later collapsing of page copies."""
+    return spread_small_scan(read_table(spark, folder, "feed_pages"), "page_id")
+
+
 def day_key(day: Column | str) -> Column:
     """The map key of a day in a feed document: yyyy-MM-dd."""
     return F.date_format(F.col(day) if isinstance(day, str) else day, "yyyy-MM-dd")
@@ -66,7 +74,7 @@ def decode_pages(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -> Dat
     hold are checked once more as plain JSON, lazily, so valid pages are parsed only once.
     """
     doc = F.from_json("body", feed_document(object_type), JSON_OPTIONS)
-    decoded = spread_small_scan(pages, "page_id").withColumn("doc", doc)
+    decoded = pages.withColumn("doc", doc)
     fits = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
     is_object = F.coalesce(
         F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"), F.lit(False)
@@ -90,7 +98,7 @@ def requested_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -
     with a valid body (copies of a page not yet collapsed). Other day keys are ignored; a
     missing key or an empty list gives no row."""
     listed = F.try_element_at(_day_map(object_type), day_key("feed_date"))
-    ok = spread_small_scan(pages.filter(F.col("http_status") == 200), "page_id")
+    ok = pages.filter(F.col("http_status") == 200)
     return ok.select(
         "page_id",
         "feed_date",
@@ -101,7 +109,7 @@ def requested_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -
 
 def all_day_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -> DataFrame:
     """One row per (page, day key, object) over every key of each usable page."""
-    days = spread_small_scan(pages.filter(F.col("http_status") == 200), "page_id").select(
+    days = pages.filter(F.col("http_status") == 200).select(
         "page_id",
         "feed_date",
         "fetched_at",

@@ -6,7 +6,7 @@ import datetime as dt
 
 from closepass.plans import feed as fq
 from closepass.plans.quarantine import quarantine
-from closepass.sources.feed import feed_approaches
+from closepass.sources.feed import feed_approaches, read_pages
 
 from feed_samples import sample_pages
 from plan_tools import plan_text
@@ -173,12 +173,12 @@ def test_split_scan_never_shuffles_json(spark, tmp_path):
     """A finely split scan is decoded where it lies: copies are collapsed after
     flattening, so no exchange carries the JSON body, and each body is decoded once."""
     cores = spark.sparkContext.defaultParallelism
-    sample_pages(spark).repartition(cores * 2).write.parquet(str(tmp_path / "pages"))
+    sample_pages(spark).repartition(cores * 2).write.parquet(str(tmp_path / "feed_pages.parquet"))
     saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
         spark.conf.set("spark.sql.files.openCostInBytes", "1024")
-        pages = spark.read.parquet(str(tmp_path / "pages"))
+        pages = read_pages(spark, str(tmp_path))
         assert pages.rdd.getNumPartitions() >= cores
         text = plan_text(feed_approaches(pages, ["id", "name"]))
     finally:
@@ -193,8 +193,8 @@ def test_split_scan_never_shuffles_json(spark, tmp_path):
 def test_coarse_scan_is_spread_once(spark, tmp_path):
     """One large file is spread by page_id before decoding; that exchange also serves
     the collapsing of copies, so there is no second one."""
-    sample_pages(spark).coalesce(1).write.parquet(str(tmp_path / "one"))
-    pages = spark.read.parquet(str(tmp_path / "one"))
+    sample_pages(spark).coalesce(1).write.parquet(str(tmp_path / "feed_pages.parquet"))
+    pages = read_pages(spark, str(tmp_path))
     text = plan_text(feed_approaches(pages, ["id", "name"]))
     exchanges = _exchanges(text)
     assert len(exchanges) == 1
