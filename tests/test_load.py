@@ -98,3 +98,15 @@ def test_load_frames_are_lazy_projections(spark):
     for name, frame in frames.items():
         declared = [f.name for f in TABLES[name].fields]
         assert frame.columns[-len(declared):] == declared
+
+
+def test_reload_of_several_days_replaces_each(spark):
+    pages, responses = sample_pages(spark), sample_responses(spark)
+    wh = new_run_folder(spark, "test-reload-days")
+    load_days(spark, pages, responses, wh, days=[DAY, OTHER_DAY])
+    # Reload both days from pages of the second day only: the first must end up empty.
+    load_days(spark, pages.filter(F.col("feed_date") == OTHER_DAY), responses, wh, days=[DAY, OTHER_DAY])
+    for name in TABLES:
+        assert read_written(spark, wh, name).filter(F.col("feed_date") == DAY).count() == 0
+    assert _keys(read_written(spark, wh, "space_objects")) == [(9, 0, 0)]
+    assert read_written(spark, wh, "estimated_size").count() == 1
