@@ -218,48 +218,59 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def busiest_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approach rows per calendar day of the loaded table, busiest day first."""
     return approaches_per_day(_t(spark, folder, "space_objects"))
 
 
 def closest_approach(spark: SparkSession, folder: str) -> DataFrame:
+    """Names with miss distances (pairs on id), closest first, nulls first."""
     return closest_listing(_t(spark, folder, "space_objects"), _t(spark, folder, "miss_distance"))
 
 
 def fastest_approach(spark: SparkSession, folder: str) -> DataFrame:
+    """Names with speeds (pairs on id), fastest first, nulls last."""
     return fastest_listing(
         _t(spark, folder, "space_objects"), _t(spark, folder, "relative_velocity")
     )
 
 
 def largest_object(spark: SparkSession, folder: str) -> DataFrame:
+    """Names with the kilometre size range text, largest maximum diameter first."""
     return largest_listing(_t(spark, folder, "space_objects"), _t(spark, folder, "estimated_size"))
 
 
 def highest_impact_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Names, hazard text, energy and its multiple of a 57 Mt bomb, most energetic first."""
     return energy_listing(_t(spark, folder, "space_objects"), _t(spark, folder, "sentry_object"))
 
 
 def object_links_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded approach with its lookup page and API URLs."""
     return object_links(_t(spark, folder, "space_objects"))
 
 
 def size_range_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Each (approach, size) pair on id with its size range text in four units."""
     return size_ranges(_t(spark, folder, "space_objects"), _t(spark, folder, "estimated_size"))
 
 
 def closest_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten closest pairs on id in a total order, ranked 1 to 10."""
     return closest_top(_t(spark, folder, "space_objects"), _t(spark, folder, "miss_distance"))
 
 
 def fastest_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten fastest pairs on id in a total order, ranked 1 to 10."""
     return fastest_top(_t(spark, folder, "space_objects"), _t(spark, folder, "relative_velocity"))
 
 
 def largest_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest asteroids by maximum diameter, each once."""
     return largest_top(_t(spark, folder, "space_objects"), _t(spark, folder, "estimated_size"))
 
 
 def energy_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten flagged asteroids with the highest impact energy, each once."""
     return energy_top(_t(spark, folder, "space_objects"), _t(spark, folder, "sentry_object"))
 
 
