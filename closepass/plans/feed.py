@@ -447,18 +447,22 @@ def day_coverage(pages: DataFrame) -> DataFrame:
 
 
 def parse_feed_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Per distinct page: valid JSON, day keys, objects over all keys, top-level error."""
     return page_summary(_pages(spark, folder))
 
 
 def pick_requested_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects listed under each page's requested day, with id and approach count."""
     return requested_day_objects(_pages(spark, folder))
 
 
 def explode_all_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects under every day key of every usable page, marking the requested day."""
     return every_day_objects(_pages(spark, folder))
 
 
 def explode_approaches(spark: SparkSession, folder: str) -> DataFrame:
+    """One flat row per approach of each requested-day object, numbers parsed."""
     return feed_approaches(_pages(spark, folder), EXPLODED_COLUMNS)
 
 
@@ -469,25 +473,30 @@ def _write_and_read(spark: SparkSession, frame: DataFrame, purpose: str, name: s
 
 
 def project_estimated_size(spark: SparkSession, folder: str) -> DataFrame:
+    """The size table split off the feed approaches (written, then read back)."""
     rows = feed_approaches(_pages(spark, folder), ["id", *SIZE_COLUMNS])
     return _write_and_read(spark, rows, "projection", "estimated_size")
 
 
 def project_relative_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """The speed table split off the feed approaches (written, then read back)."""
     rows = feed_approaches(_pages(spark, folder), ["id", *VELOCITY_COLUMNS])
     return _write_and_read(spark, rows, "projection", "relative_velocity")
 
 
 def project_miss_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """The distance table split off the feed approaches (written, then read back)."""
     rows = feed_approaches(_pages(spark, folder), ["id", *DISTANCE_COLUMNS])
     return _write_and_read(spark, rows, "projection", "miss_distance")
 
 
 def filter_sentry_flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed approaches of asteroids flagged for impact monitoring."""
     return flagged_feed_approaches(_pages(spark, folder))
 
 
 def conform_space_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed approaches cleaned into the declared space_objects columns."""
     return conformed_space_objects(_pages(spark, folder))
 
 
@@ -498,58 +507,72 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def legacy_links_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct URL prefixes by kind (written, then read back)."""
     return _write_and_read(spark, url_prefixes(_pages(spark, folder)), "links", "links")
 
 
 def tag_url_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Both URL columns of each approach as (type, link) rows."""
     return tagged_urls(_pages(spark, folder))
 
 
 def approach_time_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Each approach's time text and its zone-less timestamp."""
     return approach_times(_pages(spark, folder))
 
 
 def name_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's name with parentheses deleted, and its length in characters."""
     return cleaned_names(_pages(spark, folder))
 
 
 def second_body_approaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Approaches at another body than Earth or on another day than requested."""
     return other_body_or_day(_pages(spark, folder))
 
 
 def secret_redaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's body with API keys replaced, and how many were replaced."""
     return redacted_bodies(_pages(spark, folder))
 
 
 def request_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed request per landed day and the risk request per flagged asteroid."""
     return request_list(_pages(spark, folder))
 
 
 def number_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per numeric field: values given quoted, bare, unparsable or not at all."""
     return number_text_counts(_pages(spark, folder))
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown object fields, and declared fields missing from objects."""
     return schema_drift(_pages(spark, folder))
 
 
 def feed_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approaches and distinct asteroids per approach day, from the landed pages."""
     return daily_counts(_pages(spark, folder))
 
 
 def approx_distinct_asteroids_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approaches and sketched distinct asteroids per approach day."""
     return approx_distinct_per_day(_pages(spark, folder))
 
 
 def approx_miss_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested month: count and sketched 50/90/99th percentile distance."""
     return miss_distance_quantiles(_pages(spark, folder))
 
 
 def daily_speed_distance_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per approach day: mean and top speed, closest distance."""
     return speed_distance_per_day(_pages(spark, folder))
 
 
 def feed_day_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested day: pages, refused, undecodable, approaches, late pages."""
     return day_coverage(_pages(spark, folder))
 
 

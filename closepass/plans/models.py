@@ -182,17 +182,20 @@ _EXAMPLE_COLUMNS = [
 
 
 def hazard_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out asteroids with their hazard label and predicted probability."""
     pages = read_pages(spark, folder)
     return hazard_probabilities(hazard_examples(feed_approaches(pages, _EXAMPLE_COLUMNS)))
 
 
 def diameter_magnitude_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The least-squares line of log diameter on magnitude."""
     return diameter_magnitude_line(
         read_table(spark, folder, "space_objects"), read_table(spark, folder, "estimated_size")
     )
 
 
 def approach_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed approach with its encounter type from k-means."""
     pages = read_pages(spark, folder)
     rows = feed_approaches(
         pages,

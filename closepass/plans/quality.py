@@ -256,46 +256,57 @@ def _tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFram
 
 
 def load_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Asteroids whose row counts differ between the four approach tables."""
     return rows_per_table(_tables(spark, folder, *APPROACH_TABLES))
 
 
 def missing_days_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Days without loaded approaches, with the pages landed for them."""
     return missing_days(read_table(spark, folder, "space_objects"), read_pages(spark, folder))
 
 
 def retried_day_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Days (and dateless tables) holding duplicate rows from repeated loads."""
     return retried_days(_tables(spark, folder, *APPROACH_TABLES))
 
 
 def unit_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Size rows whose units disagree, with the first failing test."""
     return unit_issues(read_table(spark, folder, "estimated_size"))
 
 
 def sentry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged asteroids of the loaded tables and their risk rows."""
     return risk_coverage(read_table(spark, folder, "space_objects"), read_table(spark, folder, "sentry_object"))
 
 
 def hazard_flag_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Asteroids whose flags disagree across approaches, or whose hazard flag is null."""
     return flag_conflicts(read_table(spark, folder, "space_objects"))
 
 
 def typed_conform_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows whose text exceeds the declared length limits."""
     return length_violations(read_table(spark, folder, "space_objects"))
 
 
 def dedupe_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct space_objects rows with their number of copies."""
     return distinct_with_copies(read_table(spark, folder, "space_objects"))
 
 
 def monthly_approach_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: approaches, distinct asteroids, hazardous approaches and share."""
     return monthly_summary(read_table(spark, folder, "space_objects"))
 
 
 def repeat_visitors(spark: SparkSession, folder: str) -> DataFrame:
+    """Asteroids approaching on several days, with the gap between approach days."""
     return repeat_approach_days(read_table(spark, folder, "space_objects"))
 
 
 def size_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Approaches and distinct asteroids per size class."""
     return size_class_counts(read_table(spark, folder, "estimated_size"))
 
 

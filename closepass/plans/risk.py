@@ -107,6 +107,7 @@ def risk_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_lookup_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged asteroids without a usable landed risk summary, with the reason."""
     pages, responses = _inputs(spark, folder)
     return lookup_misses(flagged_feed_approaches(pages), responses)
 
@@ -129,6 +130,7 @@ def latest_risk_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observation_date_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable response's observation dates, raw and as dates."""
     responses = read_table(spark, folder, "risk_responses")
     rows = summary_rows(
         responses,
@@ -146,6 +148,7 @@ def risk_response_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Successive summaries per asteroid with the change of probability and energy."""
     return change_history(summary_rows(read_table(spark, folder, "risk_responses")))
 
 
