@@ -1,29 +1,10 @@
-"""Partitioning helpers used before heavy per-row work and before partitioned writes."""
+"""Partitioning before partitioned writes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 
-def spread_small_scan(df: DataFrame, key: str) -> DataFrame:
-    """Redistribute by `key` when the scan yields fewer partitions than the session runs
-    at once (a few large, unsplittable row groups), so heavy per-row work such as JSON
-    decoding uses every core. A scan that is already split finely, as at cluster scale,
-    is returned unchanged and nothing moves.
-
-    Hash partitioning on `key` also satisfies a later aggregation grouped by `key` and
-    other columns, so collapsing copies of a row afterwards needs no second shuffle. The
-    redistribution only happens for inputs of a few row groups, so however many copies
-    of one key it holds, they stay within what a few tasks read anyway.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def balanced_for_write(df: DataFrame, column: str) -> DataFrame:
     """Group rows by the partition column before a partitioned write, letting adaptive
     execution split a hot value over several tasks and merge small ones, so each

@@ -74,7 +74,7 @@ def change_history(summaries: DataFrame) -> DataFrame:
     change of impact probability and energy since the previous one. An asteroid fetched
     very often is numbered in several blocks, never in one task."""
     rows = summaries.select("id", "response_id", "fetched_at", "ip", "energy")
-    seq = sequence_within_groups(rows, "id", ["fetched_at", "response_id"], ["ip", "energy"])
+    seq = sequence_within_groups(rows, "id", ["fetched_at", "response_id"], ["ip", "energy"], F.to_date("fetched_at"))
     return seq.select(
         "id",
         "seq",
