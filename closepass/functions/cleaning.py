@@ -10,6 +10,7 @@ from closepass.functions._col import as_col, ColumnOrName
 # English month abbreviations, January first; the feed writes times like 2024-Sep-14 21:36.
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
+_NUMBER = r"^\s*[-+]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][-+]?[0-9]+)?\s*$"
 _APPROACH_TIME = r"^(\d{4})-([A-Za-z]{3})-(\d{1,2}) (\d{1,2}):(\d{1,2})$"
 _SUMMARY_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{1,2})(?::(\d{1,2}))?$"
 
@@ -20,9 +21,12 @@ def remove_parentheses(c: ColumnOrName) -> Column:
 
 
 def parse_number(c: ColumnOrName) -> Column:
-    """Read a number given as quoted or bare JSON text; text that is no number, or NaN, is null."""
-    d = as_col(c).try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Read a number given as quoted or bare JSON text; text that is no decimal number is null.
+
+    A cast alone would also take `1.5d`, `0x1p3` and `Infinity`."""
+    text = as_col(c)
+    d = text.cast("string").try_cast("double")
+    return F.when(text.cast("string").rlike(_NUMBER) & (F.abs(d) < float("inf")), d)
 
 
 def parse_int(c: ColumnOrName) -> Column:

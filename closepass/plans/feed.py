@@ -68,7 +68,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
     decoded = decode_pages(pages, VARIANT)
     neo = F.col("doc.near_earth_objects")
     objects = F.aggregate(
-        F.map_values(neo), F.lit(0).cast("bigint"), lambda acc, xs: acc + F.size(xs)
+        F.map_values(neo), F.lit(0).cast("bigint"), lambda acc, xs: acc + F.coalesce(F.size(xs), F.lit(0))
     )
     return decoded.select(
         "page_id",
@@ -347,23 +347,12 @@ def approaches_with_day(pages: DataFrame, columns: list) -> DataFrame:
     return rows.withColumn("day", F.to_date("_t")).drop("_t")
 
 
-def distinct_ids_per_day_exact(rows: DataFrame, day: str) -> DataFrame:
-    """Exact distinct ids per day in two combinable steps: distinct (day, id) pairs spread
-    over all tasks by id, then a count per day. A day holding a third of all rows is
-    split by id in the first step and only counted in the second."""
-    return rows.select(day, "id").filter(F.col("id").isNotNull()).distinct().groupBy(day).agg(
-        F.count(F.lit(1)).alias("distinct_asteroids")
-    )
-
-
 def daily_counts(pages: DataFrame) -> DataFrame:
-    rows = approaches_with_day(pages, ["id"])
-    counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("approaches"))
-    distinct = distinct_ids_per_day_exact(rows, "day")
-    return counts.join(distinct, counts["day"].eqNullSafe(distinct["day"]), "left").select(
-        counts["day"].alias("date"),
-        "approaches",
-        F.coalesce("distinct_asteroids", F.lit(0)).cast("bigint").alias("distinct_asteroids"),
+    """Approaches and distinct asteroids per approach day. Counting per day and asteroid first
+    spreads a busy day over all tasks, and gives both numbers from one pass."""
+    per_asteroid = approaches_with_day(pages, ["id"]).groupBy("day", "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_asteroid.groupBy(F.col("day").alias("date")).agg(
+        F.sum("n").alias("approaches"), F.count("id").alias("distinct_asteroids")
     )
 
 

@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,28 +149,42 @@ def write_day(frame: DataFrame, table_folder: str, day: dt.date) -> None:
     )
 
 
-def replace_days(frame: DataFrame, table_folder: str, days: list[dt.date]) -> None:
-    """Replace the given days of a table with `frame`: one write with dynamic partition
-    overwrite for the days that have rows, and an explicit empty overwrite for requested
-    days that have none, so a reload never keeps stale rows. Other days are untouched."""
+def overwrite_days(frame: DataFrame, table_folder: str) -> None:
+    """Write `frame` by day, in place of what the table holds for those days. Other days are
+    untouched, and writing the same days again changes nothing."""
+    (
+        balanced_for_write(frame, "feed_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("feed_date")
+        .parquet(table_folder)
+    )
+
+
+def written_days(spark: SparkSession, table_folder: str) -> set[dt.date]:
+    """Days for which a table has rows; none if it was never written."""
+    day = T.StructType([T.StructField("feed_date", T.DateType())])
+    try:
+        days = spark.read.schema(day).parquet(table_folder)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return set()
+        raise
+    return {row[0] for row in days.distinct().collect()}
+
+
+def replace_days(frame: DataFrame, table_folder: str, days: list[dt.date], optional: bool = False) -> None:
+    """Replace the given days of a table with `frame`: one write for the days that have rows,
+    and an empty day in place of stale rows for those that have none. An `optional` table
+    isn't created for days without rows."""
     present = {row[0] for row in frame.select("feed_date").distinct().collect()}
     if present:
-        (
-            balanced_for_write(frame, "feed_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("feed_date")
-            .parquet(table_folder)
-        )
-    for day in days:
-        if day not in present:
-            write_day(frame.limit(0), table_folder, day)
-
-
-def append_days(frame: DataFrame, table_folder: str) -> None:
-    balanced_for_write(frame, "feed_date").write.mode("append").partitionBy("feed_date").parquet(
-        table_folder
-    )
+        overwrite_days(frame, table_folder)
+    missing = set(days) - present
+    if missing and optional:
+        missing &= written_days(frame.sparkSession, table_folder)
+    for day in missing:
+        write_day(frame.limit(0), table_folder, day)
 
 
 def read_written(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -190,10 +205,13 @@ def load_days(
     """Load the given requested days (all days of `pages` if None) into `warehouse`.
 
     With `replace`, each listed day is overwritten in all five tables, so running a day
-    twice equals running it once and a day that became empty is cleared. Without it, rows
-    are appended by day, as a backfill of days not loaded before does. The sentry table
-    is only written when it has rows, unless a day is being replaced. Rejected pages (with
-    their raw body) and approaches go to the quarantine table.
+    twice equals running it once and a day that became empty is cleared. Without it, only
+    days with rows are written, as a backfill of days not loaded before does. The sentry table
+    is only written when it has rows, or stale ones. Rejected pages (with their body, less API
+    keys) and approaches go to the quarantine table.
+
+    `space_objects`, which tells which days are loaded, is written after all other tables. If
+    a write fails, the day counts as not loaded, and loading it again replaces what was written.
     """
     day_list = [_day_literal(d) for d in days] if days is not None else None
     if day_list is not None:
@@ -206,11 +224,13 @@ def load_days(
         def write(name: str, frame: DataFrame) -> None:
             folder = f"{warehouse}/{name}"
             if replace and day_list is not None:
-                replace_days(frame, folder, day_list)
+                replace_days(frame, folder, day_list, optional=name == "sentry_object")
             elif name != "sentry_object" or not frame.isEmpty():
-                append_days(frame, folder)
+                overwrite_days(frame, folder)
 
+        last = frames.pop("space_objects")
         run_concurrently([lambda n=name, f=frame: write(n, f) for name, frame in frames.items()])
+        write("space_objects", last)
     finally:
         accepted.unpersist()
 

@@ -57,7 +57,12 @@ def missing_days(space_objects: DataFrame, pages: DataFrame) -> DataFrame:
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     empty = calendar.join(days.distinct(), "day", "left_anti")
     landed = (
-        decode_pages(pages.select("page_id", "feed_date", "http_status", "body"), object_schema(set()))
+        decode_pages(
+            pages.select("page_id", "feed_date", "http_status", "body").join(
+                empty, F.col("feed_date") == F.col("day"), "left_semi"
+            ),
+            object_schema(set()),
+        )
         .select(
             "page_id",
             F.col("feed_date").alias("day"),
@@ -193,17 +198,16 @@ def monthly_summary(space_objects: DataFrame) -> DataFrame:
     rows = space_objects.filter(F.col("close_approach_date").isNotNull()).withColumn(
         "month", F.trunc(F.to_date("close_approach_date"), "month")
     )
-    counts = rows.groupBy("month").agg(
-        F.count(F.lit(1)).alias("approaches"),
-        F.count(F.when(F.col("is_potentially_hazardous_asteroid") == F.lit(True), 1)).alias("hazardous"),
+    per_asteroid = rows.groupBy("month", "id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("is_potentially_hazardous_asteroid").alias("hazardous")
     )
-    distinct = (
-        rows.select("month", "id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("distinct_asteroids"))
+    counts = per_asteroid.groupBy("month").agg(
+        F.sum("n").alias("approaches"), F.count(F.lit(1)).alias("distinct_asteroids"), F.sum("hazardous").alias("hazardous")
     )
-    return counts.join(distinct, "month", "left").select(
+    return counts.select(
         "month",
         "approaches",
-        F.coalesce("distinct_asteroids", F.lit(0)).cast("bigint").alias("distinct_asteroids"),
+        "distinct_asteroids",
         "hazardous",
         (F.col("hazardous") / F.col("approaches")).alias("hazardous_share"),
     )
@@ -235,16 +239,9 @@ def size_class_counts(estimated_size: DataFrame) -> DataFrame:
     for name, upper in SIZE_CLASSES:
         size_class = size_class.when(d < upper, F.lit(name))
     size_class = size_class.otherwise(F.lit("giant"))
-    rows = estimated_size.select("id", size_class.alias("size_class"))
-    counts = rows.groupBy("size_class").agg(F.count(F.lit(1)).alias("approaches"))
-    distinct = (
-        rows.filter(F.col("id").isNotNull()).select("size_class", "id").distinct()
-        .groupBy("size_class").agg(F.count(F.lit(1)).alias("distinct_asteroids"))
-    )
-    return counts.join(distinct, "size_class", "left").select(
-        "size_class",
-        "approaches",
-        F.coalesce("distinct_asteroids", F.lit(0)).cast("bigint").alias("distinct_asteroids"),
+    per_asteroid = estimated_size.groupBy(size_class.alias("size_class"), "id").agg(F.count(F.lit(1)).alias("n"))
+    return per_asteroid.groupBy("size_class").agg(
+        F.sum("n").alias("approaches"), F.count("id").alias("distinct_asteroids")
     )
 
 

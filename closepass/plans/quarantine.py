@@ -3,28 +3,50 @@ failing the day."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from closepass.functions import approach_time, parse_number, remove_parentheses
+from closepass.functions import approach_time, parse_number, redact_api_keys, remove_parentheses
 from closepass.plans.json_sql import CLEAN_NAME_SQL, FEED_CTE, number_sql, time_sql
-from closepass.schemas import LENGTH_LIMITS
+from closepass.schemas import CORRUPT, LENGTH_LIMITS
 from closepass.sources.feed import (
     NUMBER_COLUMNS,
     approach_text,
     day_key,
     decode_pages,
     object_schema,
+    requested_objects,
 )
 
 PAGE_REASONS = ("http_error", "bad_json", "no_day")
 APPROACH_REASONS = ("name_too_long", "bad_number", "bad_time")
 
 
+def odd_blocks(pages: DataFrame) -> DataFrame:
+    """Approaches of which a whole block of numbers (diameters, speeds or distances) is something
+    else than an object. Such a block decodes as missing, so it is looked at as text here,
+    on the few pages that don't fit the declared schema."""
+    text = T.StringType()
+    approach = T.StructType([T.StructField("relative_velocity", text), T.StructField("miss_distance", text)])
+    obj = T.StructType([T.StructField("estimated_diameter", text), T.StructField("close_approach_data", T.ArrayType(approach))])
+    misfits = decode_pages(pages).filter(F.col("is_valid") & F.col(f"doc.{CORRUPT}").isNotNull()).select(*pages.columns)
+
+    def odd(block: str) -> Column:
+        return F.coalesce(~F.col(block).startswith("{"), F.lit(False))
+
+    return (
+        requested_objects(misfits, obj)
+        .select("page_id", "feed_date", "object_idx", "obj", F.posexplode("obj.close_approach_data").alias("approach_idx", "appr"))
+        .filter(odd("obj.estimated_diameter") | odd("appr.relative_velocity") | odd("appr.miss_distance"))
+        .select("page_id", "feed_date", "object_idx", "approach_idx", F.lit("bad_number").alias("reason"))
+    )
+
+
 def quarantine(pages: DataFrame) -> DataFrame:
     """Every landed page or approach the load cannot accept, with its reason.
 
-    Page level (object_idx and approach_idx null, raw body kept): 'http_error' for a
+    Page level (object_idx and approach_idx null, body kept without API keys): 'http_error' for a
     refused request, 'bad_json' for an undecodable body, 'no_day' for a document without
     the requested day. Approach level, first applicable: 'name_too_long',
     'bad_number' (a numeric text that is no number), 'bad_time' (an unreadable time).
@@ -42,7 +64,7 @@ def quarantine(pages: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("object_idx"),
         F.lit(None).cast("int").alias("approach_idx"),
         page_reason.alias("reason"),
-        "body",
+        redact_api_keys("body").alias("body"),
     ).filter(F.col("reason").isNotNull())
 
     text = approach_text(pages, {"name", "close_approach_date", *NUMBER_COLUMNS})
@@ -56,16 +78,17 @@ def quarantine(pages: DataFrame) -> DataFrame:
         .when(numbers_bad, F.lit("bad_number"))
         .when(approach_time("close_approach_date").isNull(), F.lit("bad_time"))
     )
-    approach_rows = text.select(
-        "page_id",
-        "feed_date",
-        "object_idx",
-        "approach_idx",
-        approach_reason.alias("reason"),
-        F.lit(None).cast("string").alias("body"),
-    ).filter(F.col("reason").isNotNull())
-    # Page rows carry the raw body; their copies are collapsed together with it.
-    return page_rows.distinct().unionByName(approach_rows.distinct())
+    unit = ["page_id", "feed_date", "object_idx", "approach_idx"]
+    rank = F.array_position(F.array(*map(F.lit, APPROACH_REASONS)), F.col("reason"))
+    approach_rows = (
+        text.select(*unit, approach_reason.alias("reason"))
+        .filter(F.col("reason").isNotNull())
+        .unionByName(odd_blocks(pages))
+        .groupBy(*unit)
+        .agg(F.min_by("reason", rank).alias("reason"), F.lit(None).cast("string").alias("body"))
+    )
+    # Page rows carry the body; their copies are collapsed together with it.
+    return page_rows.distinct().unionByName(approach_rows)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

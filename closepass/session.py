@@ -10,22 +10,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
+    """The folder that `spark.checkpoint.dir` (or the context's checkpoint directory) names.
 
-    Taken from `spark.checkpoint.dir` (or the context's checkpoint directory). When neither
-    is set, as in a local session, the SQL warehouse folder is used and also registered as
-    the checkpoint directory, so `DataFrame.checkpoint()` works.
+    A session in one process may leave it unset and then uses its SQL warehouse folder. On a
+    cluster that folder can be local to each machine, so there the setting is required.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
     sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(root)
-    elif not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closepass.functions import parse_flag, parse_number
-from closepass.operators.partitioning import spread_small_scan
 from closepass.operators.reshape import flatten_struct
 from closepass.sources.tables import read_table
 from closepass.schemas import (
@@ -55,11 +54,11 @@ NUMBER_COLUMNS = (
 FLAG_COLUMNS = ("is_potentially_hazardous_asteroid", "is_sentry_object")
 
 
-def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed feed pages of `folder`. A scan that yields fewer partitions than the
-    session runs at once (a few large row groups) is spread by `page_id`, so decoding uses
-    every core; that partitioning also serves the later collapsing of page copies."""
-    return spread_small_scan(read_table(spark, folder, "feed_pages"), "page_id")
+def read_pages(spark: SparkSession, folder: str, spread: int | None = None) -> DataFrame:
+    """The landed feed pages of `folder`. Where they were landed in a few large row groups,
+    `spread` deals them to so many tasks before they are decoded."""
+    pages = read_table(spark, folder, "feed_pages")
+    return pages.repartition(spread) if spread else pages
 
 
 def day_key(day: Column | str) -> Column:
@@ -67,28 +66,31 @@ def day_key(day: Column | str) -> Column:
     return F.date_format(F.col(day) if isinstance(day, str) else day, "yyyy-MM-dd")
 
 
+def is_json_object(text: Column | str) -> Column:
+    """Whether a text is one JSON object and nothing else. As the only element of an array,
+    text after the closing brace makes the array invalid or longer."""
+    text = F.col(text) if isinstance(text, str) else text
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return F.coalesce(text.rlike(r"^\s*\{") & (elements == 1), F.lit(False))
+
+
 def decode_pages(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -> DataFrame:
     """Add `doc` (the body decoded against the declared feed schema) and `is_valid`.
 
-    `is_valid` is true for a body that is a JSON object. Bodies the declared schema cannot
-    hold are checked once more as plain JSON, lazily, so valid pages are parsed only once.
+    `is_valid` is true for a body that is a JSON object. A value of another type than declared
+    reads as null and leaves the rest of the document as it is.
     """
     doc = F.from_json("body", feed_document(object_type), JSON_OPTIONS)
-    decoded = pages.withColumn("doc", doc)
-    fits = F.col("doc").isNotNull() & F.col(f"doc.{CORRUPT}").isNull()
-    is_object = F.coalesce(
-        F.schema_of_variant(F.try_parse_json("body")).startswith("OBJECT"), F.lit(False)
-    )
-    return decoded.withColumn("is_valid", F.when(fits, F.lit(True)).otherwise(is_object))
+    return pages.withColumn("doc", doc).withColumn("is_valid", is_json_object("body"))
 
 
 def _day_map(object_type: T.DataType) -> Column:
-    """The date-keyed object map of a status-200 page whose body decoded cleanly; null
+    """The date-keyed object map of a status-200 page whose body is a JSON object; null
     otherwise. Validity is folded into the generator's input instead of a filter, so the
     optimizer cannot copy the JSON decoding into a second operator."""
     doc = F.from_json("body", feed_document(object_type), JSON_OPTIONS)
     return F.when(
-        (F.col("http_status") == 200) & doc.getField(CORRUPT).isNull(),
+        (F.col("http_status") == 200) & is_json_object("body"),
         doc.getField("near_earth_objects"),
     )
 

@@ -5,9 +5,8 @@ reads them with a checkpoint, so each file is processed once across stops and re
 
 Micro-batches write each table into their own `batch_id=N` folder with overwrite: if a
 batch fails half-way and is re-run after a restart, the re-run replaces what the failed
-attempt wrote, so nothing is lost or written twice. Copies of a page landed in later
-batches are dropped by an anti-join against the pages earlier batches recorded, read
-only from the partitions of the requested days in the batch.
+attempt wrote, so nothing is lost or written twice. What is known of earlier batches (pages
+seen, counts, latest summaries) is kept in the streams' state.
 """
 
 from __future__ import annotations
@@ -19,18 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
-from closepass.plans.feed import approaches_with_day
+from closepass.functions import approach_time
 from closepass.plans.quarantine import quarantine
 from closepass.plans.load import accepted_approaches, run_concurrently, tables_of, written_schema
 from closepass.plans.risk import LATEST_COLUMNS
 from closepass.schemas import FEED_PAGES, RISK_RESPONSES
-from closepass.sources.feed import APPROACH_KEY
+from closepass.sources.feed import approach_text, typed_approaches
 from closepass.sources.risk import latest_summaries, summary_rows
 
 BATCH = "batch_id"
-SEEN = "_pages_seen"
 QUARANTINE = "feed_quarantine"
 
 
@@ -44,43 +41,22 @@ def read_landing(
     return reader.parquet(landing)
 
 
-def _batch_days(batch: DataFrame) -> list:
-    """The requested days in a micro-batch; bounded by the calendar, not by the data."""
-    return [r[0] for r in batch.select("feed_date").distinct().collect()]
-
-
-def _earlier(spark: SparkSession, folder: str, schema: T.StructType, batch_id: int, days: list) -> DataFrame:
-    """Rows that earlier batches wrote to `folder`, for the given requested days only."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
-    try:
-        rows = spark.read.schema(full).parquet(folder)
-    except AnalysisException:  # nothing written yet: the folder does not exist
-        return spark.createDataFrame([], full)
-    return rows.filter((F.col(BATCH) < batch_id) & F.col("feed_date").isin(days))
+def new_pages(stream: DataFrame) -> DataFrame:
+    """Each landed page once, however often and late it is landed again. The ids of pages seen
+    are kept in the stream's state, so a batch costs no look at earlier ones."""
+    return stream.dropDuplicates(["page_id"])
 
 
 def _write_batch(frame: DataFrame, folder: str, batch_id: int) -> None:
     frame.write.mode("overwrite").partitionBy("feed_date").parquet(f"{folder}/{BATCH}={batch_id}")
 
 
-_SEEN_SCHEMA = T.StructType([T.StructField("page_id", T.LongType()), T.StructField("feed_date", T.DateType())])
-
-
-def new_pages(spark: SparkSession, batch: DataFrame, warehouse: str, batch_id: int) -> DataFrame:
-    """Pages of the batch that no earlier batch has processed (copies collapse later)."""
-    days = _batch_days(batch)
-    seen = _earlier(spark, f"{warehouse}/{SEEN}", _SEEN_SCHEMA, batch_id, days).select("page_id")
-    return batch.join(seen.distinct(), "page_id", "left_anti")
-
+def feed_load_batch(warehouse: str, responses: DataFrame) -> Callable[[DataFrame, int], None]:
+    """The micro-batch function of the streaming load: all five tables and the quarantine for
+    the pages of one batch."""
 
-def feed_load_batch(
-    spark: SparkSession, warehouse: str, responses: DataFrame
-) -> Callable[[DataFrame, int], None]:
-    """The micro-batch function of the streaming load: all five tables and the
-    quarantine for the pages of one batch, then the batch's page list."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        pages = new_pages(spark, batch, warehouse, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    def run(pages: DataFrame, batch_id: int) -> None:
+        pages = pages.persist(StorageLevel.MEMORY_AND_DISK)
         accepted = accepted_approaches(pages).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             frames = tables_of(accepted, responses)
@@ -88,8 +64,6 @@ def feed_load_batch(
             run_concurrently(
                 [lambda n=name, f=frame: _write_batch(f, f"{warehouse}/{n}", batch_id) for name, frame in frames.items()]
             )
-            # Written last: a batch whose tables are not all written is not yet seen.
-            _write_batch(pages.select("page_id", "feed_date").distinct(), f"{warehouse}/{SEEN}", batch_id)
         finally:
             accepted.unpersist()
             pages.unpersist()
@@ -108,7 +82,8 @@ def start_feed_load(
     """Start the streaming load of every page file landed so far (available-now)."""
     stream = read_landing(spark, landing, FEED_PAGES, files_per_batch)
     return (
-        stream.writeStream.foreachBatch(feed_load_batch(spark, warehouse, responses))
+        new_pages(stream)
+        .writeStream.foreachBatch(feed_load_batch(warehouse, responses))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -125,37 +100,28 @@ def read_stream_table(spark: SparkSession, warehouse: str, name: str) -> DataFra
 
 # ---------------------------------------------------------------- running day counts
 
-_COUNT_ROWS = T.StructType(
-    [
-        T.StructField("page_id", T.LongType()),
-        T.StructField("object_idx", T.IntegerType()),
-        T.StructField("approach_idx", T.IntegerType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("id", T.IntegerType()),
-        T.StructField("feed_date", T.DateType()),
-    ]
-)
-
-
-def count_rows_batch(spark: SparkSession, store: str) -> Callable[[DataFrame, int], None]:
-    """Micro-batch function keeping each feed approach once in `store` (key, day, id)."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        days = _batch_days(batch)
-        rows = approaches_with_day(batch, ["id", "feed_date"])
-        earlier = _earlier(spark, store, _COUNT_ROWS, batch_id, days).select(*APPROACH_KEY)
-        fresh = rows.join(earlier, APPROACH_KEY, "left_anti")
-        _write_batch(fresh.select(*[f.name for f in _COUNT_ROWS.fields]), store, batch_id)
-
-    return run
+_COUNTS = "day date, id int, n long"
 
 
 def start_daily_counts(
     spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_batch: int | None = 1
 ) -> StreamingQuery:
-    stream = read_landing(spark, landing, FEED_PAGES, files_per_batch)
+    """Keep the approaches per approach day and asteroid as pages stream in.
+
+    The counts live in the stream's state; each micro-batch writes those it changed into its
+    own folder, and `running_daily_counts` takes the highest of each, since counts only grow.
+    """
+    pages = new_pages(read_landing(spark, landing, FEED_PAGES, files_per_batch))
+    rows = typed_approaches(approach_text(pages, {"id", "close_approach_date"}))
+    day = F.to_date(approach_time("close_approach_date"))
+    counts = rows.groupBy(day.alias("day"), "id").agg(F.count(F.lit(1)).alias("n"))
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{store}/{BATCH}={batch_id}")
+
     return (
-        stream.writeStream.foreachBatch(count_rows_batch(spark, store))
+        counts.writeStream.outputMode("update")
+        .foreachBatch(run)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -164,17 +130,10 @@ def start_daily_counts(
 
 def running_daily_counts(spark: SparkSession, store: str) -> DataFrame:
     """Approaches and distinct asteroids per approach day over everything streamed."""
-    full = T.StructType(list(_COUNT_ROWS.fields) + [T.StructField(BATCH, T.LongType())])
-    rows = spark.read.schema(full).parquet(store)
-    counts = rows.groupBy("day").agg(F.count(F.lit(1)).alias("approaches"))
-    ids = (
-        rows.filter(F.col("id").isNotNull()).select("day", "id").distinct()
-        .groupBy("day").agg(F.count(F.lit(1)).alias("distinct_asteroids"))
-    )
-    return counts.join(ids, counts["day"].eqNullSafe(ids["day"]), "left").select(
-        counts["day"].alias("date"),
-        "approaches",
-        F.coalesce("distinct_asteroids", F.lit(0)).cast("bigint").alias("distinct_asteroids"),
+    updates = spark.read.schema(_COUNTS).parquet(store)
+    latest = updates.groupBy("day", "id").agg(F.max("n").alias("n"))
+    return latest.groupBy(F.col("day").alias("date")).agg(
+        F.sum("n").alias("approaches"), F.count("id").alias("distinct_asteroids")
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from closepass.plans.feed import page_summary
+from closepass.schemas import FEED_PAGES
 from closepass.plans import feed as fq
 from closepass.plans.quarantine import quarantine
 from closepass.sources.feed import feed_approaches, read_pages
@@ -190,12 +192,33 @@ def test_split_scan_never_shuffles_json(spark, tmp_path):
     assert text.count("from_json(") <= 2
 
 
-def test_coarse_scan_is_spread_once(spark, tmp_path):
-    """One large file is spread by page_id before decoding; that exchange also serves
-    the collapsing of copies, so there is no second one."""
+def test_pages_are_spread_on_request_only(spark, tmp_path):
     sample_pages(spark).coalesce(1).write.parquet(str(tmp_path / "feed_pages.parquet"))
-    pages = read_pages(spark, str(tmp_path))
-    text = plan_text(feed_approaches(pages, ["id", "name"]))
-    exchanges = _exchanges(text)
-    assert len(exchanges) == 1
-    assert "hashpartitioning(page_id" in exchanges[0]
+    assert not _exchanges(plan_text(read_pages(spark, str(tmp_path))))
+    assert len(_exchanges(plan_text(read_pages(spark, str(tmp_path), spread=5)))) == 1
+
+
+def test_odd_types_cost_a_value_and_not_the_page(spark):
+    """The bodies are deliberately malformed for the test."""
+    sound = (
+        '{"id": "7", "name": "(7 A)", "close_approach_data": [{"close_approach_date_full": "2024-Jan-02 03:04", '
+        '"relative_velocity": {"kilometers_per_second": "1.5"}, "miss_distance": {"kilometers": "9"}, "orbiting_body": "Earth"}]}'
+    )
+    odd = [
+        sound.replace('{"kilometers_per_second": "1.5"}', '"n/a"'),
+        sound.replace('{"kilometers": "9"}', '"n/a"'),
+        sound.replace('"name"', '"estimated_diameter": "n/a", "name"'),
+        sound.replace('"name"', '"links": "n/a", "name"'),
+    ]
+    body = '{"near_earth_objects": {"2024-01-02": [%s], "2024-01-03": null}}' % ", ".join([sound, *odd])
+    bodies = [body, body + " and more", body + body, body[:-1], '["a"]']
+    day, time = dt.date(2024, 1, 2), dt.datetime(2024, 1, 3)
+    pages = spark.createDataFrame([(i, day, i, time, 200, b) for i, b in enumerate(bodies)], FEED_PAGES)
+    rows = feed_approaches(pages).collect()
+    assert sorted((r["page_id"], r["object_idx"]) for r in rows) == [(0, i) for i in range(5)]
+    by_object = {r["object_idx"]: r for r in rows}
+    assert [by_object[i]["relative_velocity_km_per_sec"] for i in range(5)] == [1.5, None, 1.5, 1.5, 1.5]
+    assert [by_object[i]["miss_distance_kilometers"] for i in range(5)] == [9, 9, None, 9, 9]
+    rejects = {(r["page_id"], r["object_idx"]): r["reason"] for r in quarantine(pages).collect()}
+    assert rejects == {(0, 1): "bad_number", (0, 2): "bad_number", (0, 3): "bad_number"} | {(i, None): "bad_json" for i in (1, 2, 3, 4)}
+    assert page_summary(pages).filter("page_id = 0").first()["objects"] == 5

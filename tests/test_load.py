@@ -6,8 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from closepass.plans import load
 from closepass.plans.load import (
     QUARANTINE,
     backfill,
@@ -52,6 +54,34 @@ def test_no_api_key_is_stored(spark):
         df = read_written(spark, wh, name)
         text = " ".join(str(r) for r in df.collect())
         assert "TESTKEY" not in text and "api_key" not in text
+    rejected = spark.read.parquet(f"{wh}/{QUARANTINE}").filter("body is not null")
+    assert rejected.count() > 0
+    assert rejected.filter("body rlike 'api_key=(?!REDACTED)'").count() == 0
+
+
+def test_a_failed_load_is_completed_by_the_next(spark, monkeypatch):
+    """One table can't be written at first; after another run all equal a single load."""
+    pages, responses = sample_pages(spark), sample_responses(spark)
+    nothing = spark.createDataFrame([], SPACE_OBJECTS)
+    once, twice = new_run_folder(spark, "test-once"), new_run_folder(spark, "test-twice")
+    backfill(spark, pages, responses, nothing, once)
+
+    write = load.overwrite_days
+
+    def failing(frame, folder):
+        if folder.endswith("miss_distance"):
+            raise OSError("disk full")
+        write(frame, folder)
+
+    monkeypatch.setattr(load, "overwrite_days", failing)
+    with pytest.raises(OSError):
+        backfill(spark, pages, responses, nothing, twice)
+    assert not os.path.exists(f"{twice}/space_objects".replace("file:", ""))
+    monkeypatch.setattr(load, "overwrite_days", write)
+    backfill(spark, pages, responses, nothing, twice)
+    for name in TABLES:
+        a, b = (read_written(spark, wh, name) for wh in (once, twice))
+        assert a.exceptAll(b).count() == b.exceptAll(a).count() == 0
 
 
 def test_reload_equals_one_load_and_clears_an_emptied_day(spark):
@@ -90,6 +120,8 @@ def test_sentry_table_skipped_when_empty(spark):
     load_days(spark, pages, sample_responses(spark), wh, days=None, replace=False)
     assert os.path.isdir(f"{wh}/space_objects".replace("file:", ""))
     assert not os.path.exists(f"{wh}/sentry_object".replace("file:", ""))
+    load_days(spark, pages, sample_responses(spark), wh, days=[DAY])
+    assert not os.path.exists(f"{wh}/sentry_object".replace("file:", ""))
 
 
 def test_load_frames_are_lazy_projections(spark):
