@@ -25,21 +25,26 @@ OPEN = "<*>"
 _SPACE = r"\x20\x09-\x0D"
 
 
-def template_words(line: Column) -> Column:
-    """Words of a line, those with a digit replaced by an open field."""
+def with_open_fields(line: Column) -> Column:
+    """A line without outer white space, and with words that hold a digit made open fields."""
     with_digit = rf"(?<![^{_SPACE}])[^{_SPACE}0-9]*+[0-9][^{_SPACE}]*+"
-    closed = F.when(line.rlike("[0-9]"), F.regexp_replace(line, with_digit, OPEN)).otherwise(line)
-    return F.filter(F.split(closed, f"[{_SPACE}]+"), lambda w: w != "")
+    bare = F.btrim(line, F.lit(" \t\x0b\f\r"))
+    return F.when(bare.rlike("[0-9]"), F.regexp_replace(bare, with_digit, OPEN)).otherwise(bare)
 
 
 def text_lines(texts: DataFrame) -> DataFrame:
-    """Lines that have a word, with their place in the text, leaf and words."""
+    """Lines that have a word, with their place in the text and their leaf.
+
+    The white space inside a line stands for its number of words, so that only the leading
+    words of each line are cut out."""
+    white = F.length("line") - F.length(F.translate("line", " \t\x0b\f\r", ""))
+    leading = F.split("line", f"[{_SPACE}]+", DEPTH + 1)
     return (
         texts.select("id_key", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-        .select("id_key", "text_key", "place", template_words(F.col("line")).alias("words"))
-        .filter(F.size("words") > 0)
-        .withColumn("leaf", F.xxhash64(F.size("words"), *[F.get("words", F.lit(i)) for i in range(DEPTH)]))
-        .withColumn("kind", F.xxhash64("words"))
+        .select("id_key", "text_key", "place", with_open_fields(F.col("line")).alias("line"))
+        .filter("line != ''")
+        .withColumn("leaf", F.xxhash64(white, F.slice(leading, 1, DEPTH)))
+        .withColumn("kind", F.xxhash64("line"))
     )
 
 
@@ -48,7 +53,7 @@ def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> Data
 
     Copies of a text count once: they're not what makes a line boilerplate.
     """
-    lines = saved(text_lines(texts).drop("words"), "lines")
+    lines = saved(text_lines(texts).drop("line"), "lines")
     leaves = saved(
         lines.select("leaf", "text_key").distinct().groupBy("leaf").count().filter(F.col("count") >= least_texts).select("leaf"),
         "leaves",
@@ -58,7 +63,8 @@ def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> Data
         text_lines(texts)
         .join(leaves, "leaf")
         .groupBy("leaf", "kind")
-        .agg(F.count("*").alias("n"), F.first("words").alias("words")),
+        .agg(F.count("*").alias("n"), F.first("line").alias("line"))
+        .select("leaf", "kind", "n", F.split("line", f"[{_SPACE}]+").alias("words")),
         "line-kinds",
     )
     per_place = (
