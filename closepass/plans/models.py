@@ -140,8 +140,8 @@ CLUSTER_FEATURES = ["log_speed", "log_miss", "log_diameter"]
 
 def encounter_clusters(approaches: DataFrame, k: int = CLUSTERS) -> DataFrame:
     """Group approaches into k encounter types by log speed, log miss distance and log
-    size (standardised k-means). Approaches lacking one of the three are left out."""
-    feats = approaches.select(
+    size (standardised k-means). Approaches lacking one of the three have a null cluster."""
+    rows = approaches.select(
         *APPROACH_KEY,
         "id",
         "relative_velocity_km_per_sec",
@@ -150,7 +150,9 @@ def encounter_clusters(approaches: DataFrame, k: int = CLUSTERS) -> DataFrame:
         _log10_positive("relative_velocity_km_per_sec").alias("log_speed"),
         _log10_positive("miss_distance_kilometers").alias("log_miss"),
         _log10_positive("estimated_diameter_max_km").alias("log_diameter"),
-    ).dropna(subset=CLUSTER_FEATURES)
+    )
+    feats = rows.dropna(subset=CLUSTER_FEATURES)
+    incomplete = rows.filter(" or ".join(f"{c} is null or isnan({c})" for c in CLUSTER_FEATURES))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="raw"),
@@ -159,7 +161,8 @@ def encounter_clusters(approaches: DataFrame, k: int = CLUSTERS) -> DataFrame:
         ]
     )
     model = pipeline.fit(feats)
-    return model.transform(feats).select(
+    typed = model.transform(feats).unionByName(incomplete, allowMissingColumns=True)
+    return typed.select(
         *APPROACH_KEY,
         "id",
         F.col("cluster").cast("int").alias("cluster"),

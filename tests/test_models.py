@@ -97,3 +97,18 @@ def test_quantiles_within_rank_error(spark, data_dir):
             # Ranks are whole numbers: one rank of rounding on top of the 1% bound.
             target, slack = p * n, 0.01 * n + 1
             assert lo <= target + slack and hi >= target - slack
+
+
+def test_clusters_tell_separate_groups_apart(spark):
+    """Two made-up kinds of approaches far from each other, and one without a speed."""
+    rows = [(i, 0, 0, i, 5.0 + i % 3 / 10, 1e4 + i, 0.01) for i in range(40)]
+    rows += [(i, 0, 0, i, 40.0 + i % 3 / 10, 5e7 + i, 3.0) for i in range(40, 80)]
+    rows += [(99, 0, 0, 99, None, 1e5, 0.1)]
+    schema = (
+        "page_id long, object_idx int, approach_idx int, id int, relative_velocity_km_per_sec double, "
+        "miss_distance_kilometers double, estimated_diameter_max_km double"
+    )
+    got = {r["page_id"]: r["cluster"] for r in models.encounter_clusters(spark.createDataFrame(rows, schema), k=2).collect()}
+    assert len(got) == 81 and got[99] is None
+    assert {got[i] for i in range(40)} != {got[i] for i in range(40, 80)}
+    assert len({got[i] for i in range(40)}) == len({got[i] for i in range(40, 80)}) == 1
