@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from closepass.functions import observation_date, parse_int, parse_number, summary_time
 from closepass.schemas import CORRUPT, RISK_DOCUMENT, SENTRY_OBJECT, SUMMARY_FIELDS
@@ -40,9 +41,9 @@ def summary_values() -> list[Column]:
     return cols
 
 
-def decode_responses(responses: DataFrame) -> DataFrame:
+def decode_responses(responses: DataFrame, document: T.StructType = RISK_DOCUMENT) -> DataFrame:
     """Every landed response with `doc` decoded and `usable` (valid JSON with a summary)."""
-    doc = F.from_json("body", RISK_DOCUMENT, JSON_OPTIONS)
+    doc = F.from_json("body", document, JSON_OPTIONS)
     decoded = responses.withColumn("doc", doc)
     usable = F.col(f"doc.{CORRUPT}").isNull() & F.col("doc.summary").isNotNull()
     return decoded.withColumn("usable", F.coalesce(usable, F.lit(False)))
