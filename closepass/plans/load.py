@@ -194,6 +194,16 @@ def read_written(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return rows.select(*[f.name for f in schema.fields])
 
 
+def read_if_written(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
+    """Like `read_written`, but a table that was never written has no rows."""
+    try:
+        return read_written(spark, warehouse, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], written_schema(name))
+
+
 def load_days(
     spark: SparkSession,
     pages: DataFrame,
@@ -315,6 +325,7 @@ __all__ = [
     "flagged_approaches",
     "load_days",
     "load_frames",
+    "read_if_written",
     "read_written",
     "split_tables",
     "write_day",

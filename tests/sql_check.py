@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = (
-    "feed_pages", "risk_responses", "space_objects", "estimated_size", "relative_velocity",
+    "feed_pages", "risk_responses", "risk_requests", "space_objects", "estimated_size", "relative_velocity",
     "miss_distance", "sentry_object", "events",
 )
 

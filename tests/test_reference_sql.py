@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from closepass.plans import feed, load, quarantine, risk
+from closepass.plans import day_run, feed, late_pages, load, lookups, outlook, profiles, quarantine, risk
 
 from sql_check import same_rows
 
@@ -43,6 +43,11 @@ PAIRS = [
     (risk.risk_response_rejects, risk.RISK_RESPONSE_REJECTS_SQL),
     (risk.risk_enrichment, risk.RISK_ENRICHMENT_SQL),
     (risk.risk_lookup_misses, risk.RISK_LOOKUP_MISSES_SQL),
+    (profiles.asteroid_profiles, profiles.ASTEROID_PROFILES_SQL),
+    (outlook.impact_outlook_by_year, outlook.IMPACT_OUTLOOK_BY_YEAR_SQL),
+    (lookups.risk_lookup_outcomes, lookups.RISK_LOOKUP_OUTCOMES_SQL),
+    (late_pages.late_page_merge, late_pages.LATE_PAGE_MERGE_SQL),
+    (day_run.fetch_and_load_day, day_run.FETCH_AND_LOAD_DAY_SQL),
 ]
 
 
