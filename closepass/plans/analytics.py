@@ -79,18 +79,23 @@ def size_ranges(space_objects: DataFrame, estimated_size: DataFrame) -> DataFram
 
 def largest_listing(space_objects: DataFrame, estimated_size: DataFrame) -> DataFrame:
     """Names with the kilometre range text of the view, largest maximum diameter first.
-    Both inputs are joined twice on id (directly and through the view), as the question
-    is posed; all three joins share the id partitioning, so each input shuffles once."""
-    view = size_ranges(space_objects, estimated_size).select(
-        "id", F.col("estimated_size_km").alias("estimated_diameter_km")
-    )
-    return (
-        space_objects.select("id", "name")
-        .join(estimated_size.select("id", "estimated_diameter_max_km"), "id")
-        .join(view, "id")
-        .orderBy(F.desc_nulls_last("estimated_diameter_max_km"))
-        .select("name", "estimated_diameter_km")
+
+    The question joins both tables on id and then the view, which joins them again. So a name comes
+    once for every size, size text and row of its asteroid. Each side is reduced to
+    distinct values with counts before the joins, and the counts give the repeats at the end: an
+    often seen asteroid then costs the joins a few rows.
+    """
+    unit, low, high = SIZE_UNITS["estimated_size_km"]
+    names = space_objects.groupBy("id", "name").agg(F.count("*").alias("of_name"))
+    rows = space_objects.groupBy("id").agg(F.count("*").alias("of_id"))
+    sizes = estimated_size.groupBy("id", "estimated_diameter_max_km").agg(F.count("*").alias("of_size"))
+    texts = estimated_size.groupBy("id", range_text(low, high, unit).alias("estimated_diameter_km")).agg(
+        F.count("*").alias("of_text")
     )
+    joined = names.join(rows, "id").join(sizes, "id").join(texts, "id")
+    for times in (F.col("of_name") * F.col("of_id"), F.col("of_size") * F.col("of_text")):
+        joined = joined.select("*", F.explode(F.sequence(F.lit(1), times)).alias("_copy")).drop("_copy")
+    return joined.orderBy(F.desc_nulls_last("estimated_diameter_max_km")).select("name", "estimated_diameter_km")
 
 
 def energy_listing(space_objects: DataFrame, sentry_object: DataFrame) -> DataFrame:

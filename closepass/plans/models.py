@@ -17,6 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closepass.session import new_run_folder
 from closepass.sources import read_table
 from closepass.sources.feed import APPROACH_KEY, feed_approaches, read_pages
 
@@ -198,13 +199,16 @@ def diameter_magnitude_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approach_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feed approach with its encounter type from k-means."""
+    """Each feed approach with its encounter type from k-means. The measures are written once, as
+    scaling, fitting and scoring all read them."""
     pages = read_pages(spark, folder)
     rows = feed_approaches(
         pages,
         ["id", "relative_velocity_km_per_sec", "miss_distance_kilometers", "estimated_diameter_max_km"],
     )
-    return encounter_clusters(rows)
+    measures = new_run_folder(spark, "encounters")
+    rows.write.parquet(measures)
+    return encounter_clusters(spark.read.schema(rows.schema).parquet(measures))
 
 
 DIAMETER_MAGNITUDE_FIT_SQL = """

@@ -7,6 +7,7 @@ kept, and each asteroid's latest summary joins the flagged feed approaches.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,11 +99,14 @@ def risk_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Write the enriched sentry_object rows and the flagged ids lacking a summary, and
     return the sentry_object rows."""
     pages, responses = _inputs(spark, folder)
-    flagged = flagged_feed_approaches(pages)
+    flagged = flagged_feed_approaches(pages).persist(StorageLevel.MEMORY_AND_DISK)
     rows = enrich(flagged, latest_summaries(summary_rows(responses, collapse_copies=False)))
     run = new_run_folder(spark, "risk")
-    rows.write.parquet(f"{run}/sentry_object")
-    lookup_misses(flagged, responses).write.parquet(f"{run}/risk_lookup_misses")
+    try:
+        rows.write.parquet(f"{run}/sentry_object")
+        lookup_misses(flagged, responses).write.parquet(f"{run}/risk_lookup_misses")
+    finally:
+        flagged.unpersist()
     return spark.read.schema(rows.schema).parquet(f"{run}/sentry_object")
 
 
