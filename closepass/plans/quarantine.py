@@ -3,43 +3,56 @@ failing the day."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closepass.functions import approach_time, parse_number, redact_api_keys, remove_parentheses
+from closepass.operators.reshape import flatten_struct
 from closepass.plans.json_sql import CLEAN_NAME_SQL, FEED_CTE, number_sql, time_sql
-from closepass.schemas import CORRUPT, LENGTH_LIMITS
-from closepass.sources.feed import (
-    NUMBER_COLUMNS,
-    approach_text,
-    day_key,
-    decode_pages,
-    object_schema,
-    requested_objects,
+from closepass.schemas import CORRUPT, LENGTH_LIMITS, RENAME_MAP, feed_document
+from closepass.sources.feed import JSON_OPTIONS, NUMBER_COLUMNS, day_key, decode_pages, object_columns, object_schema
+
+#: An object whose blocks of numbers stay text, to tell what else than an object they are.
+_BLOCKS_AS_TEXT = T.StructType().add("estimated_diameter", "string").add(
+    "close_approach_data", T.ArrayType(T.StructType().add("relative_velocity", "string").add("miss_distance", "string"))
 )
 
-PAGE_REASONS = ("http_error", "bad_json", "no_day")
-APPROACH_REASONS = ("name_too_long", "bad_number", "bad_time")
+
+def odd_block(obj: Column, approach: Column) -> Column:
+    """Whether a whole block of numbers (diameters, speeds or distances) is something else than an
+    object. Such a block decodes as missing, so it is looked at as text here."""
+    blocks = [obj["estimated_diameter"], approach["relative_velocity"], approach["miss_distance"]]
+    return reduce(Column.__or__, [F.coalesce(~block.startswith("{"), F.lit(False)) for block in blocks])
 
 
-def odd_blocks(pages: DataFrame) -> DataFrame:
-    """Approaches of which a whole block of numbers (diameters, speeds or distances) is something
-    else than an object. Such a block decodes as missing, so it is looked at as text here,
-    on the few pages that don't fit the declared schema."""
-    text = T.StringType()
-    approach = T.StructType([T.StructField("relative_velocity", text), T.StructField("miss_distance", text)])
-    obj = T.StructType([T.StructField("estimated_diameter", text), T.StructField("close_approach_data", T.ArrayType(approach))])
-    misfits = decode_pages(pages).filter(F.col("is_valid") & F.col(f"doc.{CORRUPT}").isNotNull()).select(*pages.columns)
+def page_reason() -> Column:
+    """Why a decoded page is refused as a whole, or null."""
+    has_day = F.map_contains_key(F.col("doc.near_earth_objects"), day_key("feed_date"))
+    return (
+        F.when(F.col("http_status") != 200, F.lit("http_error"))
+        .when(~F.col("is_valid"), F.lit("bad_json"))
+        .when(~F.coalesce(has_day, F.lit(False)), F.lit("no_day"))
+    )
 
-    def odd(block: str) -> Column:
-        return F.coalesce(~F.col(block).startswith("{"), F.lit(False))
 
+def approach_reason(object_type: T.StructType) -> Column:
+    """Why an approach (`obj`, `appr`, and `as_text` for pages that don't fit the schema) is
+    refused, or null."""
+    leaves = [
+        *object_columns(object_type),
+        *flatten_struct("appr", object_type["close_approach_data"].dataType.elementType, RENAME_MAP),
+    ]
+    values = F.struct(*leaves)
+    text_object = F.get("as_text", F.col("object_idx"))
+    odd = odd_block(text_object, F.get(text_object["close_approach_data"], F.col("approach_idx")))
+    bad_numbers = [values[name].isNotNull() & parse_number(values[name]).isNull() for name in NUMBER_COLUMNS]
     return (
-        requested_objects(misfits, obj)
-        .select("page_id", "feed_date", "object_idx", "obj", F.posexplode("obj.close_approach_data").alias("approach_idx", "appr"))
-        .filter(odd("obj.estimated_diameter") | odd("appr.relative_velocity") | odd("appr.miss_distance"))
-        .select("page_id", "feed_date", "object_idx", "approach_idx", F.lit("bad_number").alias("reason"))
+        F.when(F.char_length(remove_parentheses(values["name"])) > LENGTH_LIMITS["name"], F.lit("name_too_long"))
+        .when(reduce(Column.__or__, bad_numbers, odd), F.lit("bad_number"))
+        .when(approach_time(values["close_approach_date"]).isNull(), F.lit("bad_time"))
     )
 
 
@@ -50,45 +63,32 @@ def quarantine(pages: DataFrame) -> DataFrame:
     refused request, 'bad_json' for an undecodable body, 'no_day' for a document without
     the requested day. Approach level, first applicable: 'name_too_long',
     'bad_number' (a numeric text that is no number), 'bad_time' (an unreadable time).
+
+    A page is decoded once; only one that doesn't fit the declared schema is decoded again.
     """
-    decoded = decode_pages(pages, object_schema(set()))
-    has_day = F.map_contains_key(F.col("doc.near_earth_objects"), day_key("feed_date"))
-    page_reason = (
-        F.when(F.col("http_status") != 200, F.lit("http_error"))
-        .when(~F.col("is_valid"), F.lit("bad_json"))
-        .when(~F.coalesce(has_day, F.lit(False)), F.lit("no_day"))
-    )
-    page_rows = decoded.select(
+    object_type = object_schema({"name", "close_approach_date", *NUMBER_COLUMNS})
+    misfit = F.col(f"doc.{CORRUPT}").isNotNull()
+    as_text = F.from_json("body", feed_document(_BLOCKS_AS_TEXT), JSON_OPTIONS)["near_earth_objects"]
+    day = day_key("feed_date")
+    decoded = decode_pages(pages, object_type).select(
         "page_id",
         "feed_date",
-        F.lit(None).cast("int").alias("object_idx"),
-        F.lit(None).cast("int").alias("approach_idx"),
-        page_reason.alias("reason"),
-        redact_api_keys("body").alias("body"),
-    ).filter(F.col("reason").isNotNull())
-
-    text = approach_text(pages, {"name", "close_approach_date", *NUMBER_COLUMNS})
-    numbers_bad = F.lit(False)
-    for name in NUMBER_COLUMNS:
-        raw = text[name]
-        numbers_bad = numbers_bad | (raw.isNotNull() & parse_number(raw).isNull())
-    name_len = F.char_length(remove_parentheses("name"))
-    approach_reason = (
-        F.when(name_len > LENGTH_LIMITS["name"], F.lit("name_too_long"))
-        .when(numbers_bad, F.lit("bad_number"))
-        .when(approach_time("close_approach_date").isNull(), F.lit("bad_time"))
+        page_reason().alias("page_reason"),
+        F.when(page_reason().isNotNull(), redact_api_keys("body")).alias("body"),
+        F.when(page_reason().isNull(), F.try_element_at("doc.near_earth_objects", day)).alias("objects"),
+        F.when(page_reason().isNull() & misfit, F.try_element_at(as_text, day)).alias("as_text"),
     )
-    unit = ["page_id", "feed_date", "object_idx", "approach_idx"]
-    rank = F.array_position(F.array(*map(F.lit, APPROACH_REASONS)), F.col("reason"))
-    approach_rows = (
-        text.select(*unit, approach_reason.alias("reason"))
-        .filter(F.col("reason").isNotNull())
-        .unionByName(odd_blocks(pages))
-        .groupBy(*unit)
-        .agg(F.min_by("reason", rank).alias("reason"), F.lit(None).cast("string").alias("body"))
+    page = ["page_id", "feed_date", "page_reason", "body", "as_text"]
+    approaches = decoded.select(*page, F.posexplode_outer("objects").alias("object_idx", "obj")).select(
+        *page, "object_idx", "obj", F.posexplode_outer("obj.close_approach_data").alias("approach_idx", "appr")
+    )
+    reason = F.coalesce("page_reason", F.when(F.col("approach_idx").isNotNull(), approach_reason(object_type)))
+    # Copies of a page are refused alike, and collapse.
+    return (
+        approaches.select("page_id", "feed_date", "object_idx", "approach_idx", reason.alias("reason"), "body")
+        .filter("reason is not null")
+        .distinct()
     )
-    # Page rows carry the body; their copies are collapsed together with it.
-    return page_rows.distinct().unionByName(approach_rows)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
