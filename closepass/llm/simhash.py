@@ -68,7 +68,7 @@ def _fingerprints(words: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = np.array([fingerprint(t, words) for t in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"id": batch["id"], "fingerprint": values.view(np.int64)})
+            yield batch[["id", "text_key"]].assign(fingerprint=values.view(np.int64))
 
     return rows
 
@@ -169,37 +169,44 @@ def near_duplicate_components(
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
     """Each row's fingerprint and the smallest id reachable over fingerprints that differ in at
-    most `max_bits` bits (up to 4): `id, fingerprint` (long), `component`.
+    most `max_bits` bits (up to 4): `id, text_key, fingerprint, linked, component`.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows are
     copies. Rows with a null id take part; the component is null where no row of it has an id.
-    Other columns are ignored.
+    `linked` tells components apart in any case: it is the smallest fingerprint of each.
+    `text_key` is a hash of the text. Other columns are ignored.
     """
     prints = saved(
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
-            _fingerprints(words), f"id {docs.schema[id_column].dataType.simpleString()}, fingerprint long"
+        docs.select(
+            F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text")
+        ).mapInPandas(
+            _fingerprints(words),
+            f"id {docs.schema[id_column].dataType.simpleString()}, text_key long, fingerprint long",
         ),
         "fingerprints",
     )
     first = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     joined = connected_components(near_links(first.select(F.col("fingerprint").alias("value")), max_bits))
     groups = first.join(joined, first["fingerprint"] == joined["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("linked")
     )
-    smallest = groups.groupBy("component").agg(F.min("first_id").alias("smallest_id"))
-    named = saved(
-        groups.join(smallest, "component").select("fingerprint", F.col("smallest_id").alias("component")),
-        "components",
-    )
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component")
+    smallest = groups.groupBy("linked").agg(F.min("first_id").alias("component"))
+    named = saved(groups.join(smallest, "linked").select("fingerprint", "linked", "component"), "components")
+    return prints.join(named, "fingerprint").select("id", "text_key", "fingerprint", "linked", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The row with the smallest id of each component, with all its columns."""
+    """One row of each component, with all its columns: the one with the smallest id. Rows without
+    an id stay only where no row of their component has one."""
     found = near_duplicate_components(docs, id_column, text_column)
-    first = found.filter(F.col("id").eqNullSafe(F.col("component"))).select("id").distinct()
-    kept = docs.join(first, docs[id_column].eqNullSafe(first["id"]), "left_semi")
-    return kept.dropDuplicates([id_column])
+    first = (
+        found.groupBy("linked")
+        .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"))
+        .select("first.id", "first.text_key")
+    )
+    # An id can stand for several texts, so rows are told apart by both.
+    same = docs[id_column].eqNullSafe(first["id"]) & (F.xxhash64(docs[text_column]) == first["text_key"])
+    return docs.join(first, same, "left_semi").dropDuplicates([id_column, text_column])
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

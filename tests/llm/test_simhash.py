@@ -73,3 +73,12 @@ def test_documents(make):
     assert kept.columns == df.columns
     assert {r["doc_id"] for r in kept.collect()} == {4, 5, 7, None}
     assert near_duplicate_components(df.limit(0)).count() == 0
+
+
+def test_one_row_of_each_component_stays(make):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(60))
+
+    rows = [(3, text("a")), (5, text("a")), (5, text("b")), (5, text("b")), (None, text("c")), (None, text("d")), (None, text("b"))]
+    kept = drop_near_duplicates(make(rows, "doc_id long, text string")).collect()
+    assert sorted(kept, key=lambda r: r["text"]) == [(3, text("a")), (5, text("b")), (None, text("c")), (None, text("d"))]
