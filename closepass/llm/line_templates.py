@@ -2,8 +2,9 @@
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by number of words, then by their
 leading words. Lines in one leaf share a template, which keeps the words that most of them
-have at a position and leaves the other positions open. Lines that match the template of a leaf
-found in many texts are boilerplate.
+have at a position and leaves the other positions open. A line that differs from it can be a
+template of its own, so a leaf full of other lines hides none that recurs. Lines that match a
+template found in many texts are boilerplate. Lines of open fields alone are data and stay.
 """
 
 from __future__ import annotations
@@ -77,14 +78,24 @@ def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> Data
     )
     templates = per_place.groupBy("leaf").agg(F.sort_array(F.collect_list("field")).getField("word").alias("template"))
     equal = F.size(F.filter(F.zip_with("words", "template", lambda a, b: a == b), lambda same: same))
-    alike = kinds.join(templates, "leaf").filter(equal >= likeness * F.size("words")).select("leaf", "kind")
-    found = lines.join(saved(alike, "alike-lines"), ["leaf", "kind"])
-    found = saved(found, "found-lines")
+    matched = F.when(equal >= likeness * F.size("words"), F.col("leaf")).when(F.col("n") >= least_texts, F.col("kind"))
+    alike = (
+        kinds.filter(F.exists("words", lambda word: word != OPEN))
+        .join(templates, "leaf")
+        .select("leaf", "kind", matched.alias("matched"))
+        .filter("matched is not null")
+    )
+    found = saved(lines.join(saved(alike, "alike-lines"), ["leaf", "kind"]), "found-lines")
     common = (
-        found.select("leaf", "text_key").distinct().groupBy("leaf").count().filter(F.col("count") >= least_texts).select("leaf")
+        found.select("matched", "text_key")
+        .distinct()
+        .groupBy("matched")
+        .count()
+        .filter(F.col("count") >= least_texts)
+        .select("matched")
     )
     return (
-        found.join(saved(common, "common-leaves"), "leaf")
+        found.join(saved(common, "common-templates"), "matched")
         .groupBy("id_key", "text_key")
         .agg(F.array_sort(F.collect_set("place")).alias("places"))
     )

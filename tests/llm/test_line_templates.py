@@ -31,5 +31,21 @@ def test_recurring_templates_go_and_other_lines_stay(make):
         assert text == want.get(i, before)
 
 
+def test_recurring_line_among_many_others_of_its_leaf(make):
+    rng = random.Random(5)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    notice = "this site is run by volunteers who like kites"
+    rows, want = [], {}
+    for i in range(60):
+        body = [words(15), f"this site is {words(6)}", "17 4.5 2024", words(15)]
+        rows.append((i, "\n".join([*body, notice] if i < 12 else body)))
+        want[i] = "\n".join(body)
+    got = drop_recurring_lines(make(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == want
+
+
 def test_empty_table(make):
     assert drop_recurring_lines(make([], "doc_id long, text string")).count() == 0
