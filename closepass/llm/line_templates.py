@@ -5,6 +5,9 @@ leading words. Lines in one leaf share a template, which keeps the words that mo
 have at a position and leaves the other positions open. A line that differs from it can be a
 template of its own, so a leaf full of other lines hides none that recurs. Lines that match a
 template found in many texts are boilerplate. Lines of open fields alone are data and stay.
+
+Texts that share most of their lines are variants of one text. Together they count about once, so that
+what only they have in common isn't taken for boilerplate.
 """
 
 from __future__ import annotations
@@ -49,16 +52,41 @@ def text_lines(texts: DataFrame) -> DataFrame:
     )
 
 
+def matched_lines(kinds: DataFrame, least_texts: int, likeness: float) -> DataFrame:
+    """The template that each kind of line matches: `leaf, kind, matched`.
+
+    `kinds` holds `leaf, kind, n, words`. Templates here may still be too rare to be boilerplate."""
+    per_word = saved(
+        kinds.select("leaf", "n", F.posexplode("words").alias("at", "word")).groupBy("leaf", "at", "word").agg(F.sum("n").alias("n")),
+        "words-of-leaves",
+    )
+    per_place = (
+        per_word.groupBy("leaf", "at")
+        .agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("total"))
+        .select("leaf", F.struct("at", F.when(2 * F.col("top.n") > F.col("total"), F.col("top.word")).alias("word")).alias("field"))
+    )
+    templates = per_place.groupBy("leaf").agg(F.sort_array(F.collect_list("field")).getField("word").alias("template"))
+    equal = F.size(F.filter(F.zip_with("words", "template", lambda a, b: a == b), lambda same: same))
+    judged = saved(
+        kinds.filter(F.exists("words", lambda word: word != OPEN))
+        .join(templates, "leaf")
+        .select("leaf", "kind", "n", (equal >= likeness * F.size("words")).alias("by_leaf")),
+        "judged-lines",
+    )
+    matched = F.when(F.col("by_leaf"), F.col("leaf")).when(F.col("n") >= least_texts, F.col("kind"))
+    return judged.select("leaf", "kind", matched.alias("matched")).filter("matched is not null")
+
+
 def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> DataFrame:
     """Places of the recurring lines of each text: `id_key, text_key, places` (ascending).
 
-    Copies of a text count once: they're not what makes a line boilerplate.
+    Copies of a text count once: they're not what makes a line boilerplate. Of a text that shares more
+    than half of its lines with n texts, each counts as one n-th.
     """
     lines = saved(text_lines(texts).drop("line"), "lines")
-    leaves = saved(
-        lines.select("leaf", "text_key").distinct().groupBy("leaf").count().filter(F.col("count") >= least_texts).select("leaf"),
-        "leaves",
-    )
+    held = saved(lines.select("text_key", "leaf", "kind").distinct(), "lines-of-texts")
+    holders = saved(held.groupBy("leaf", "kind").agg(F.count("*").alias("n_texts")), "texts-of-lines")
+    leaves = saved(holders.groupBy("leaf").agg(F.sum("n_texts").alias("n")).filter(F.col("n") >= least_texts).select("leaf"), "leaves")
     # Equal lines fold into one row before their words are looked at.
     kinds = saved(
         text_lines(texts)
@@ -68,34 +96,31 @@ def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> Data
         .select("leaf", "kind", "n", F.split("line", f"[{_SPACE}]+").alias("words")),
         "line-kinds",
     )
-    per_place = (
-        kinds.select("leaf", "n", F.posexplode("words").alias("at", "word"))
-        .groupBy("leaf", "at", "word")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("leaf", "at")
-        .agg(F.max(F.struct("n", "word")).alias("top"), F.sum("n").alias("total"))
-        .select("leaf", F.struct("at", F.when(2 * F.col("top.n") > F.col("total"), F.col("top.word")).alias("word")).alias("field"))
+    alike = saved(matched_lines(kinds, least_texts, likeness), "alike-lines")
+    found = saved(held.join(alike, ["leaf", "kind"]).select("matched", "text_key").distinct(), "found-templates")
+    frequent = saved(found.groupBy("matched").agg(F.count("*").alias("n_alike")).filter(F.col("n_alike") >= least_texts), "frequent-templates")
+    shared = saved(
+        holders.filter("n_texts > 1")
+        .join(alike.join(frequent, "matched"), ["leaf", "kind"], "full")
+        .select("leaf", "kind", F.greatest("n_texts", "n_alike").alias("n_texts")),
+        "shared-lines",
     )
-    templates = per_place.groupBy("leaf").agg(F.sort_array(F.collect_list("field")).getField("word").alias("template"))
-    equal = F.size(F.filter(F.zip_with("words", "template", lambda a, b: a == b), lambda same: same))
-    matched = F.when(equal >= likeness * F.size("words"), F.col("leaf")).when(F.col("n") >= least_texts, F.col("kind"))
-    alike = (
-        kinds.filter(F.exists("words", lambda word: word != OPEN))
-        .join(templates, "leaf")
-        .select("leaf", "kind", matched.alias("matched"))
-        .filter("matched is not null")
+    variants = (
+        held.join(shared, ["leaf", "kind"], "left")
+        .groupBy("text_key")
+        .agg(F.sort_array(F.collect_list(F.coalesce("n_texts", F.lit(1))), False).alias("n_texts"))
+        .select("text_key", F.get("n_texts", F.floor(F.size("n_texts") / 2).cast("int")).alias("variants"))
     )
-    found = saved(lines.join(saved(alike, "alike-lines"), ["leaf", "kind"]), "found-lines")
     common = (
-        found.select("matched", "text_key")
-        .distinct()
+        found.join(frequent, "matched")
+        .join(variants, "text_key")
         .groupBy("matched")
-        .count()
-        .filter(F.col("count") >= least_texts)
+        .agg(F.sum(1 / F.col("variants")).alias("n"))
+        .filter(F.col("n") > least_texts - 1e-6)
         .select("matched")
     )
     return (
-        found.join(saved(common, "common-templates"), "matched")
+        lines.join(saved(alike.join(common, "matched").select("leaf", "kind"), "common-lines"), ["leaf", "kind"])
         .groupBy("id_key", "text_key")
         .agg(F.array_sort(F.collect_set("place")).alias("places"))
     )
@@ -121,17 +146,15 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """`docs` with its recurring lines removed from the text column; same rows and columns.
 
-    A text that would lose more than half of its characters keeps all lines: it is a variant of
-    other texts rather than a text with boilerplate, and a matter for near-duplicate removal. Null and
-    empty texts, blank lines and the order of lines stay as they are.
+    A text of recurring lines alone becomes empty. What only variants of one text share stays, as a matter
+    for near-duplicate removal. Null and empty texts, blank lines and the order of lines stay as they are.
     """
     keys = [F.xxhash64(id_column).alias("id_key"), F.xxhash64(text_column).alias("text_key")]
     places = recurring_lines(docs.select(*keys, F.col(text_column).alias("text")), least_texts, likeness).select(
         F.struct("id_key", "text_key").alias("key"), "places"
     )
     text = docs[text_column]
-    shorter = without_lines(text, places["places"])
-    cleaned = F.when(2 * F.length(shorter) >= F.length(text), shorter).otherwise(text)
+    cleaned = without_lines(text, places["places"])
     return docs.join(places, F.struct(*keys) == places["key"], "left").select(
         *[
             (F.when(places["places"].isNull(), text).otherwise(cleaned).alias(c) if c == text_column else docs[c])

@@ -20,6 +20,7 @@ def test_recurring_templates_go_and_other_lines_stay(make):
     copy = "\n".join([prose(), prose()])
     rows += [(100 + i, copy, 1) for i in range(30)]  # copies: no boilerplate
     rows += [(200 + i, f"Page 1 of 1 printed on {i}", 1) for i in range(3)]  # nothing else in them
+    want |= {200 + i: "" for i in range(3)}
     rows += [(300, None, 1), (301, "", 1), (None, prose(), 1), (0, rows[0][1], 1)]
     df = make(rows, "doc_id long, text string, places int")
     got = drop_recurring_lines(df)
@@ -47,5 +48,26 @@ def test_recurring_line_among_many_others_of_its_leaf(make):
     assert {r["doc_id"]: r["text"] for r in got} == want
 
 
+def test_long_footers_go_from_short_texts_and_variants_stay(make):
+    rng = random.Random(7)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    footer = [words(30), words(30), words(30)]
+    rows, want = [], {}
+    for i in range(60):
+        body = [words(12) for _ in range(1 if i < 40 else 8)]
+        rows.append((i, "\n".join([*body, *footer])))
+        want[i] = "\n".join(body)
+    story = [words(12) for _ in range(8)]
+    for i in range(100, 140):
+        variant = [*story[: i % 8], words(12), *story[i % 8 + 1 :]]
+        rows.append((i, "\n".join([*variant, *footer])))
+        want[i] = "\n".join(variant)
+    got = drop_recurring_lines(make(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == want
+
+
 def test_empty_table(make):
     assert drop_recurring_lines(make([], "doc_id long, text string")).count() == 0
