@@ -1,10 +1,10 @@
 """Removing lines that recur across texts, with varying fields allowed.
 
 Lines are sorted into a tree of fixed depth, as log parsers do: by number of words, then by their
-leading words. Lines in one leaf share a template, which keeps the words that most of them
-have at a position and leaves the other positions open. A line that differs from it can be a
-template of its own, so a leaf full of other lines hides none that recurs. Lines that match a
-template found in many texts are boilerplate. Lines of open fields alone are data and stay.
+leading words. A leaf has a template of the words that most of its lines have at a position. Lines
+that differ from it are grouped again, by those of their words that are most frequent in the leaf at
+their position; each group has a template of its own. Lines that match a template found in many
+texts are boilerplate. Lines of open fields alone are data and stay.
 
 Texts that share most of their lines are variants of one text. Together they count about once, so that
 what only they have in common isn't taken for boilerplate.
@@ -39,15 +39,14 @@ def with_open_fields(line: Column) -> Column:
 def text_lines(texts: DataFrame) -> DataFrame:
     """Lines that have a word, with their place in the text and their leaf.
 
-    The white space inside a line stands for its number of words, so that only the leading
-    words of each line are cut out."""
-    white = F.length("line") - F.length(F.translate("line", " \t\x0b\f\r", ""))
-    leading = F.split("line", f"[{_SPACE}]+", DEPTH + 1)
+    One space stands between the words of a line, so the spaces tell their number."""
+    spaced = F.translate("line", "\t\x0b\f\r", "    ")
     return (
         texts.select("id_key", "text_key", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .select("id_key", "text_key", "place", with_open_fields(F.col("line")).alias("line"))
         .filter("line != ''")
-        .withColumn("leaf", F.xxhash64(white, F.slice(leading, 1, DEPTH)))
+        .withColumn("line", F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced))
+        .withColumn("leaf", F.xxhash64(F.length("line") - F.length(F.translate("line", " ", "")), F.substring_index("line", " ", DEPTH)))
         .withColumn("kind", F.xxhash64("line"))
     )
 
@@ -70,11 +69,22 @@ def matched_lines(kinds: DataFrame, least_texts: int, likeness: float) -> DataFr
     judged = saved(
         kinds.filter(F.exists("words", lambda word: word != OPEN))
         .join(templates, "leaf")
-        .select("leaf", "kind", "n", (equal >= likeness * F.size("words")).alias("by_leaf")),
+        .select("leaf", "kind", "words", (equal >= likeness * F.size("words")).alias("by_leaf")),
         "judged-lines",
     )
-    matched = F.when(F.col("by_leaf"), F.col("leaf")).when(F.col("n") >= least_texts, F.col("kind"))
-    return judged.select("leaf", "kind", matched.alias("matched")).filter("matched is not null")
+    # Enough words of a line to be alike, the most frequent first: lines of one template have these in common.
+    enough = F.ceil(likeness * F.col("n_words")).cast("int")
+    grouped = (
+        judged.filter("not by_leaf")
+        .select("leaf", "kind", F.size("words").alias("n_words"), F.posexplode("words").alias("at", "word"))
+        .join(per_word.filter(F.col("n") >= least_texts), ["leaf", "at", "word"])
+        .groupBy("leaf", "kind", "n_words")
+        .agg(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("rank"), "at", "word"))).alias("frequent"))
+        .filter(F.size("frequent") >= enough)
+        .select("leaf", "kind", F.slice("frequent", 1, enough).alias("shared"))
+        .select("leaf", "kind", F.xxhash64("leaf", "shared.at", "shared.word").alias("matched"))
+    )
+    return judged.filter("by_leaf").select("leaf", "kind", F.col("leaf").alias("matched")).unionByName(grouped)
 
 
 def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> DataFrame:
@@ -93,7 +103,7 @@ def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> Data
         .join(leaves, "leaf")
         .groupBy("leaf", "kind")
         .agg(F.count("*").alias("n"), F.first("line").alias("line"))
-        .select("leaf", "kind", "n", F.split("line", f"[{_SPACE}]+").alias("words")),
+        .select("leaf", "kind", "n", F.split("line", " ").alias("words")),
         "line-kinds",
     )
     alike = saved(matched_lines(kinds, least_texts, likeness), "alike-lines")

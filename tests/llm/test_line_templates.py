@@ -48,6 +48,22 @@ def test_recurring_line_among_many_others_of_its_leaf(make):
     assert {r["doc_id"]: r["text"] for r in got} == want
 
 
+def test_templates_among_many_others_of_their_leaf(make):
+    rng = random.Random(6)
+
+    def words(n):
+        return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+
+    rows, want = [], {}
+    for i in range(90):
+        body = [words(15), f"this site is {words(6)}", f"this site is {words(6)}", words(15)]
+        notice = [f"this site is run by {words(1)} who like kites", f"this site is{' ' * (i + 1)}hosted in {words(1)} by old friends"]
+        rows.append((i, "\n".join([*body, *notice] if i < 30 else body)))
+        want[i] = "\n".join(body)
+    got = drop_recurring_lines(make(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == want
+
+
 def test_long_footers_go_from_short_texts_and_variants_stay(make):
     rng = random.Random(7)
 
