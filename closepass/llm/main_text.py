@@ -53,8 +53,12 @@ CLOSES |= {
     for tag in "address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split()
 }
 
-# Parts of a page that are never its main text, by element and by words in class, id or role.
+# Parts of a page outside its main text, by element and by words in class, id or role. One that holds the
+# page's article, or most of its plain text, is a wrapper and doesn't count as such.
 OTHER_TAGS = set("head nav footer aside form button dialog menu".split())
+#: Elements that are no wrappers of a page, however much of its text they hold.
+NO_WRAPPERS = OTHER_TAGS - {"form"}
+ARTICLES = ("article", "main")
 OTHER_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar "
     "navigation breadcrumb breadcrumbs cookie cookies consent notice footer comment comments respond disqus replies share "
@@ -66,7 +70,8 @@ OTHER_NAMES = set(
 class Element(NamedTuple):
     tag: str
     step: str
-    other: bool
+    #: Numbers of the elements from the outermost to this one that look like outside the main text.
+    others: tuple[int, ...]
 
 
 class Block(NamedTuple):
@@ -75,43 +80,68 @@ class Block(NamedTuple):
     linked: int
 
 
-def opened(tag: str, attributes: str, stack: list[Element]) -> Element:
-    """An element below those of `stack`; it passes on whether it is outside the main text."""
+class Piece(NamedTuple):
+    text: str
+    linked: bool
+    others: tuple[int, ...]
+
+
+def opened(tag: str, attributes: str, stack: list[Element], number: int) -> Element:
+    """An element below those of `stack`; it passes on which elements may be outside the main text."""
     names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes))
     words = set(re.split(r"[^a-z]+", names.lower()))
-    inside = any(e.tag in ("article", "main") for e in stack)
+    inside = any(e.tag in ARTICLES for e in stack)
     header = not inside and (tag == "header" or "header" in words)
-    other = bool(stack and stack[-1].other) or tag in OTHER_TAGS or header
-    other |= tag not in ("html", "body", "article", "main") and bool(words & OTHER_NAMES)
-    return Element(tag, f"{tag}.{names}" if names else tag, other)
+    other = tag in OTHER_TAGS or header or (tag not in ("html", "body", *ARTICLES) and bool(words & OTHER_NAMES))
+    others = stack[-1].others if stack else ()
+    return Element(tag, f"{tag}.{names}" if names else tag, (*others, number) if other else others)
+
+
+def wrappers(pieces: list[Piece], articles: list[tuple[int, ...]], fixed: set[int]) -> set[int]:
+    """Elements that look like outside the main text but hold it.
+
+    These are the ones around the articles that have fewest of them around (comments can be articles
+    too, further in). Without articles, those that hold most of the page's plain text, but for `fixed`."""
+    if articles:
+        fewest = min(map(len, articles))
+        return {number for others in articles if len(others) == fewest for number in others}
+    plain: dict[int, int] = defaultdict(int)
+    total = 0
+    for piece in pieces:
+        length = 0 if piece.linked else len(piece.text.strip())
+        total += length
+        for number in piece.others:
+            plain[number] += length
+    return {number for number, n in plain.items() if 2 * n > total} - fixed
 
 
 def text_blocks(page: str) -> list[Block]:
     """Blocks of text outside menus and the like, in page order, with their tag paths."""
     stack: list[Element] = []
-    blocks: list[Block] = []
-    pieces: list[str] = []
-    linked = 0
+    found: list[tuple[tuple[str, ...], list[Piece]]] = []
+    pieces: list[Piece] = []
     path: tuple[str, ...] = ()
+    articles: set[tuple[int, ...]] = set()
+    fixed: set[int] = set()
 
     def flush() -> None:
-        nonlocal linked
-        text = " ".join("".join(pieces).split())
-        if text:
-            blocks.append(Block(path, text, linked))
-        pieces.clear()
-        linked = 0
+        nonlocal pieces
+        if pieces:
+            found.append((path, pieces))
+            pieces = []
 
     def add(text: str) -> None:
-        nonlocal path, linked
-        if text and not (stack and stack[-1].other):
+        nonlocal path
+        if text:
             if not pieces:
                 path = tuple(e.step for e in stack if e.tag not in INLINE)
-            pieces.append(html.unescape(text))
-            linked += len(text) * any(e.tag == "a" for e in stack)
+            pieces.append(Piece(text, any(e.tag == "a" for e in stack), stack[-1].others if stack else ()))
+            article = next((e for e in stack if e.tag in ARTICLES), None)
+            if article and text.strip():
+                articles.add(article.others)
 
     at = 0
-    for token in TOKEN.finditer(page):
+    for number, token in enumerate(TOKEN.finditer(page)):
         add(page[at : token.start()])
         at = token.end()
         tag = (token["tag"] or "").lower()
@@ -134,9 +164,18 @@ def text_blocks(page: str) -> list[Block]:
                 if stack[i].tag in bounds or (not bounds and stack[i].tag not in INLINE):
                     break
             if tag not in VOID and not token["attributes"].endswith("/"):
-                stack.append(opened(tag, token["attributes"], stack))
+                stack.append(opened(tag, token["attributes"], stack, number))
+                if tag in NO_WRAPPERS:
+                    fixed.add(number)
     add(page[at:])
     flush()
+    held = wrappers([piece for _, block in found for piece in block], list(articles), fixed)
+    blocks = []
+    for path, block in found:
+        kept = [piece for piece in block if held.issuperset(piece.others)]
+        text = " ".join("".join(html.unescape(piece.text) for piece in kept).split())
+        if text:
+            blocks.append(Block(path, text, sum(len(piece.text) for piece in kept if piece.linked)))
     return blocks
 
 

@@ -26,6 +26,15 @@ def test_keeps_the_article_only():
     assert main_text(PAGE % ('div class="content"', "div")) == TEXT
 
 
+def test_wrappers_named_like_menus_keep_their_article():
+    body = PAGE % ("article", "article")
+    for tag, wrapper in (("form", '<form id="aspnetForm">'), ("div", '<div class="content-sidebar-wrap">')):
+        assert main_text(body.replace("<body>", f"<body>{wrapper}").replace("</body>", f"</{tag}></body>")) == TEXT
+    plain = "<p>It rained, all day long, and the wind blew.</p><p>Later, it stopped; people went out again.</p>"
+    page = f'<body><nav>Menu</nav><div class="content-sidebar-wrap"><div class="x">{plain}</div><div class="sidebar">More</div></div></body>'
+    assert main_text(page) == "It rained, all day long, and the wind blew. Later, it stopped; people went out again."
+
+
 def test_odd_pages(make):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "just text"), (None, "u", "<p>a"), (5, "u", "<nav>menu</nav>"), (6, "u", "<" * 50_000), (7, "u", "<p x='" * 5_000), (1, "u", None)]
     df = make([(*r, "clash") for r in rows], "page_id long, url string, html string, text string")
