@@ -3,7 +3,8 @@
 The text blocks of a page are grouped by the path of tags that leads to them. Paths of an article
 carry long blocks with much punctuation and few links; paths of menus and the like don't. Both
 ratios are smoothed along the path, fused and compared with a threshold. The part of the page
-that holds the paths above it is the article, with its headings, lists and captions.
+that holds the paths above it is the article, with its headings, lists and captions. An `article` or
+`main` element around these paths is kept whole, but for menus and the like in it.
 """
 
 from __future__ import annotations
@@ -205,8 +206,10 @@ def main_text(page: str | None) -> str:
     scores = path_scores(blocks)
     least = THRESHOLD * max(scores.values())
     chosen = [path for path, score in scores.items() if score >= least]
-    # The deepest element that holds all chosen paths, without the block's own.
-    shared = [steps[0] for steps in takewhile(lambda s: len(set(s)) == 1, zip(*(p[:-1] for p in chosen)))]
+    # The deepest article that holds all chosen paths, or else the deepest element, without the block's own.
+    shared = [steps[0] for steps in takewhile(lambda s: len(set(s)) == 1, zip(*chosen))]
+    depth = max((i for i, step in enumerate(shared, 1) if step.split(".")[0] in ARTICLES), default=0)
+    shared = shared[: depth or min(len(p) - 1 for p in chosen)]
     return " ".join(b.text for b in blocks if list(b.path[: len(shared)]) == shared)
 
 

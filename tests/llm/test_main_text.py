@@ -35,6 +35,13 @@ def test_wrappers_named_like_menus_keep_their_article():
     assert main_text(page) == "It rained, all day long, and the wind blew. Later, it stopped; people went out again."
 
 
+def test_article_keeps_its_headline_and_short_sections():
+    text = "It rained, all day long, and the wind blew; people stayed at home, read books, and waited. " * 5
+    page = f"""<body><p>Welcome</p><article><h1>Rain and wind</h1><div class="body"><p>{text}</p><p>{text}</p></div>
+<div class="share">Send it</div><section class="sources"><p>From the weather office</p></section></article></body>"""
+    assert main_text(page) == f"Rain and wind {text}{text}From the weather office"
+
+
 def test_odd_pages(make):
     rows = [(1, "u", None), (2, None, ""), (3, "u", "just text"), (None, "u", "<p>a"), (5, "u", "<nav>menu</nav>"), (6, "u", "<" * 50_000), (7, "u", "<p x='" * 5_000), (1, "u", None)]
     df = make([(*r, "clash") for r in rows], "page_id long, url string, html string, text string")
