@@ -52,6 +52,19 @@ def test_sources_come_near_their_targets(make, monkeypatch, block_rows):
     assert mixed.columns == df.columns and mixed.count() == sum(r["copies"] for r in got)
 
 
+@pytest.mark.parametrize("block_rows", [20_000, 50])
+def test_documents_after_very_long_ones_are_taken(make, monkeypatch, block_rows):
+    monkeypatch.setattr(mixing, "BLOCK_ROWS", block_rows)
+    rng = random.Random(4)
+    rows = [(i, "a", "w " * rng.randint(100, 120)) for i in range(300)]
+    rows += [(1000 + i, "a", "w " * 40_000) for i in range(8)]
+    rows += [(2000 + i, "b", "w " * 700) for i in range(800)]
+    got = [r for r in mix_sources(make(rows, "doc_id long, source string, text string")).collect() if r["source"] == "a"]
+    assert len(got) == 308
+    wanted, taken = got[0]["target"], sum(r["size"] * r["copies"] for r in got)
+    assert abs(taken - wanted) <= 60 or all(r["copies"] for r in got if r["size"] <= 120)
+
+
 def test_odd_tables(make):
     schema = "doc_id long, source string, text string"
     assert mix_sources(make([], schema)).count() == 0
