@@ -54,13 +54,14 @@ def call_error(tools: dict[str, dict]) -> Column:
 
 
 def call_steps(calls: DataFrame) -> DataFrame:
-    """Place of each call in the order of use: `conv_id, call_id, step`.
+    """Place of each call in the order of use: `conv_id, call_id, step, since`.
 
     Calls that use no result have step 0; another call has a step more than the last one that it
-    uses. Every round settles the calls whose sources are all settled, so there are as many
+    uses. `since` is the latest turn of the call and of all that it depends on. Every round settles the calls whose sources are all settled, so there are as many
     rounds as the longest chain of uses. Calls in a circle, and those that depend on one, have none.
     """
-    ids = calls.select("conv_id", "call_id").distinct()
+    turns = calls.groupBy("conv_id", "call_id").agg(F.min("turn").alias("since"))
+    ids = turns.select("conv_id", "call_id")
     uses = saved(
         calls.select("conv_id", "call_id", F.explode(F.regexp_extract_all("arguments", F.lit(REFERENCE), F.lit(1))).alias("source"))
         .distinct()
@@ -68,16 +69,17 @@ def call_steps(calls: DataFrame) -> DataFrame:
         "uses",
     )
     keys = ["conv_id", "call_id"]
-    settled = ids.join(uses, keys, "left_anti").withColumn("step", F.lit(0))
+    settled = turns.join(uses, keys, "left_anti").select(*keys, F.lit(0).alias("step"), "since")
     waiting = uses
     while not waiting.isEmpty():
         settled = saved(settled, "settled-calls")
-        sources = waiting.join(settled.select("conv_id", F.col("call_id").alias("source"), "step"), ["conv_id", "source"], "left")
+        sources = waiting.join(settled.select("conv_id", F.col("call_id").alias("source"), "step", "since"), ["conv_id", "source"], "left")
         ready = saved(
             sources.groupBy(*keys)
-            .agg(F.count_if(F.col("step").isNull()).alias("open"), (F.max("step") + 1).alias("step"))
+            .agg(F.count_if(F.col("step").isNull()).alias("open"), (F.max("step") + 1).alias("step"), F.max("since").alias("sources_since"))
             .filter("open = 0")
-            .select(*keys, "step"),
+            .join(turns, keys)
+            .select(*keys, "step", F.greatest("since", "sources_since").alias("since")),
             "ready-calls",
         )
         if ready.isEmpty():
@@ -98,7 +100,8 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     `messages` holds `conv_id, turn, role, text`, and for calls and results also `call_id`; calls
     (role `assistant`) have `tool` and `arguments` (JSON text), results have role `tool`. Returns
     `conv_id, turn, step, part, role, call_id, error, message`, a row per message; ordered by `turn,
-    step, part, call_id`, a conversation reads correctly. A result stands at the turn of its call.
+    step, part, call_id`, a conversation reads correctly. A result stands at the turn of its call,
+    and a call no earlier than the calls whose results it uses.
 
     `error` tells what is wrong: arguments that don't fit, a call without result, a result without
     call, calls that use each other's results. Of repeated calls or results with the same
@@ -119,6 +122,7 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
         calls.withColumn("parsed", parsed)
         .join(answered, keys, "left")
         .join(steps, keys, "left")
+        .withColumn("turn", F.greatest("turn", "since"))
         .withColumn(
             "error",
             F.coalesce(
@@ -128,7 +132,12 @@ def format_chats(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
             ),
         )
     )
-    first_call = calls.groupBy(*keys).agg(F.min("turn").alias("call_turn")).join(steps, keys, "left")
+    first_call = (
+        calls.groupBy(*keys)
+        .agg(F.min("turn").alias("call_turn"))
+        .join(steps, keys, "left")
+        .select(*keys, "step", F.greatest("call_turn", "since").alias("call_turn"))
+    )
     linked_results = results.join(first_call, keys, "left")
 
     plain = rows.filter(~is_call & ~is_result).select(

@@ -45,5 +45,18 @@ def test_links_orders_and_checks_calls(make):
     assert all(r["error"] is None for r in got if r["conv_id"] == 1)
 
 
+def test_call_logged_before_one_that_it_uses(make):
+    """The chat turns are made up for the test."""
+    rows = [
+        (1, 1, "assistant", None, "c2", "search", '{"query": "$result:c1"}', 9),
+        (1, 2, "tool", "found y", "c2", None, None, 9),
+        (1, 3, "assistant", None, "c3", "search", '{"query": "$result:c2"}', 9),
+        (1, 5, "assistant", None, "c1", "search", '{"query": "x"}', 9),
+        (1, 6, "tool", "found x", "c1", None, None, 9),
+    ]
+    got = format_chats(make(rows, SCHEMA), TOOLS).orderBy("conv_id", "turn", "step", "part", "call_id").collect()
+    assert [(r["call_id"], r["role"]) for r in got] == [("c1", "assistant"), ("c1", "tool"), ("c2", "assistant"), ("c2", "tool"), ("c3", "assistant")]
+
+
 def test_empty_table(make):
     assert format_chats(make([], SCHEMA), TOOLS).count() == 0
