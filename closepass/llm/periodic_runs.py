@@ -8,12 +8,12 @@ before it shows that part of a square of that period. What successive blocks sho
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 #: A run has so many words at least, and so many periods.
 LEAST_WORDS = 24
@@ -150,17 +150,18 @@ def collapsed(words: list[bytes], runs: list[Run]) -> str:
     return b" ".join(kept + words[at:]).decode("utf-8", "surrogatepass")
 
 
-def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        texts = [(text or "").encode("utf-8", "surrogatepass").split() for text in batch["text"]]
-        runs = [runs_of_text(words) for words in texts]
-        yield pd.DataFrame(
-            {
-                "id": batch["id"],
-                "runs": [[{"start": s, "length": n, "period": p} for s, n, p in r] for r in runs],
-                "collapsed": [collapsed(words, r) for words, r in zip(texts, runs)],
-            }
-        )
+RUNS = T.ArrayType(T.StructType([T.StructField(name, T.LongType()) for name in ("start", "length", "period")]))
+
+
+@pandas_udf(T.StructType([T.StructField("runs", RUNS), T.StructField("collapsed", T.StringType())]))
+def find_runs(texts: pd.Series) -> pd.DataFrame:
+    """Runs of whole texts, and the texts without their repetitions; a null text counts as empty."""
+    rows = []
+    for text in texts:
+        words = (text or "").encode("utf-8", "surrogatepass").split()
+        runs = runs_of_text(words)
+        rows.append(([{"start": s, "length": n, "period": p} for s, n, p in runs], collapsed(words, runs)))
+    return pd.DataFrame(rows, columns=["runs", "collapsed"])
 
 
 def periodic_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -170,10 +171,7 @@ def periodic_runs(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Every run of 24 words and 3 periods or more is found, whatever its period. Null, empty and blank texts
     have no runs and collapse to an empty text. Repeated rows, null ids and further columns change nothing.
     """
-    id_type = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInPandas(
-        _found, f"id {id_type}, runs array<struct<start: long, length: long, period: long>>, collapsed string"
-    )
+    return docs.select(F.col(id_column).alias("id"), find_runs(F.col(text_column)).alias("found")).select("id", "found.*")
 
 
 def run_report(docs: DataFrame) -> DataFrame:

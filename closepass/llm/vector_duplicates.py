@@ -8,8 +8,6 @@ of the two rests. So most pairs are settled by few components, and whole tiles b
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
@@ -17,6 +15,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from closepass.llm.components import connected_components
 from closepass.llm.saved import saved
@@ -36,24 +35,22 @@ FEW = 0.02
 #: Rounding must not rule a pair out.
 _SLACK = 1e-9
 
-_UNIT = "key string, unit array<double>"
-
 
-def _unit_rows(width: int):
+def _units(width: int):
     """Vectors of length 1 and a key of each. Shorter vectors count as continued by zeros."""
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            m = np.zeros((len(batch), width))
-            for row, v in zip(m, batch["v"]):
-                row[: len(v)] = v
-            # Scaled by a power of two first, so that no square overflows or vanishes.
-            m = np.ldexp(m, -np.frexp(np.abs(m).max(axis=1, initial=0))[1][:, None])
-            m /= np.linalg.norm(m, axis=1)[:, None]
-            keys = [xxhash.xxh3_128_hexdigest((row + 0.0).tobytes()) for row in m]
-            yield pd.DataFrame({"row": batch["row"], "key": keys, "unit": list(m)})
+    @pandas_udf("key string, unit array<double>")
+    def unit_and_key(vectors: pd.Series) -> pd.DataFrame:
+        m = np.zeros((len(vectors), width))
+        for row, v in zip(m, vectors):
+            row[: len(v)] = v
+        # Scaled by a power of two first, so that no square overflows or vanishes.
+        m = np.ldexp(m, -np.frexp(np.abs(m).max(axis=1, initial=0))[1][:, None])
+        m /= np.linalg.norm(m, axis=1)[:, None]
+        keys = [xxhash.xxh3_128_hexdigest((row + 0.0).tobytes()) for row in m]
+        return pd.DataFrame({"key": keys, "unit": list(m)})
 
-    return rows
+    return unit_and_key
 
 
 def leading_axes(units: DataFrame, width: int, count: int) -> np.ndarray:
@@ -147,12 +144,9 @@ def near_duplicate_vectors(
     spark = vectors.sparkSession
     odd = F.exists("v", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = F.coalesce(F.exists("v", lambda x: x != 0) & ~odd, F.lit(False))
-    id_type = vectors.schema[id_column].dataType.simpleString()
     rows = vectors.select(F.col(id_column).alias("row"), F.col(vector_column).cast("array<double>").alias("v"))
     width = rows.filter(usable).agg(F.max(F.size("v"))).first()[0] or 1
-    units = saved(
-        rows.filter(usable).mapInPandas(_unit_rows(width), f"row {id_type}, {_UNIT}"), "unit-vectors"
-    )
+    units = saved(rows.filter(usable).select("row", _units(width)("v").alias("u")).select("row", "u.*"), "unit-vectors")
     # Copies are compared once.
     distinct = saved(
         units.groupBy("key").agg(F.count("*").alias("copies"), F.min("row").alias("first"), F.first("unit").alias("unit")),
