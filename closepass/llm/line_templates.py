@@ -93,14 +93,13 @@ def recurring_lines(texts: DataFrame, least_texts: int, likeness: float) -> Data
     Copies of a text count once: they're not what makes a line boilerplate. Of a text that shares more
     than half of its lines with n texts, each counts as one n-th.
     """
-    lines = saved(text_lines(texts).drop("line"), "lines")
+    lines = saved(text_lines(texts), "lines")
     held = saved(lines.select("text_key", "leaf", "kind").distinct(), "lines-of-texts")
     holders = saved(held.groupBy("leaf", "kind").agg(F.count("*").alias("n_texts")), "texts-of-lines")
     leaves = saved(holders.groupBy("leaf").agg(F.sum("n_texts").alias("n")).filter(F.col("n") >= least_texts).select("leaf"), "leaves")
     # Equal lines fold into one row before their words are looked at.
     kinds = saved(
-        text_lines(texts)
-        .join(leaves, "leaf")
+        lines.join(leaves, "leaf")
         .groupBy("leaf", "kind")
         .agg(F.count("*").alias("n"), F.first("line").alias("line"))
         .select("leaf", "kind", "n", F.split("line", " ").alias("words")),
