@@ -19,7 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,7 @@ from closepass.schemas import (
     SPACE_OBJECTS,
     TABLES,
 )
+from closepass.operators.asof import latest_as_of
 from closepass.operators.partitioning import balanced_for_write
 from closepass.plans.json_sql import FEED_CTE, LOADED_APPROACHES_CTE
 from closepass.plans.quarantine import quarantine
@@ -106,17 +107,39 @@ def enrich_flagged(flagged: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.select(*LINEAGE, *[F.col(f.name) for f in SENTRY_OBJECT.fields])
 
 
+def known_from(fetched_at: str) -> Column:
+    """The first day whose daily run knows a response. The run of a day is due when the day has ended."""
+    return F.to_date(F.col(fetched_at) - F.expr("INTERVAL '0.000001' SECOND"))
+
+
+def enrich_as_known(flagged: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join each flagged approach with the summary that was its asteroid's latest when the run of its
+    `feed_date` was due; `response_id` tells which. Later summaries change nothing, and approaches whose asteroid
+    had none by then are left out."""
+    summary_cols = [f.name for f in SENTRY_OBJECT.fields if f.name != "id"]
+    facts = summaries.select(
+        "id", known_from("fetched_at").alias("feed_date"), F.struct("fetched_at", "response_id", *summary_cols).alias("fact")
+    )
+    known = latest_as_of(flagged, facts, "id", "feed_date")
+    return flagged.select(*LINEAGE, "id").join(known, ["id", "feed_date"]).select(
+        *LINEAGE, "id", "fact.response_id", *[F.col(f"fact.{c}") for c in summary_cols]
+    )
+
+
 def accepted_approaches(pages: DataFrame) -> DataFrame:
     """Approach rows the load accepts: cleaned, with names that fit the table."""
     return clean_approaches(pages).filter("name_ok")
 
 
-def tables_of(accepted: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
+def tables_of(accepted: DataFrame, responses: DataFrame, as_known: bool = False) -> dict[str, DataFrame]:
     """The five tables as projections of accepted approaches (persist `accepted` when
-    writing several of them)."""
+    writing several of them). With `as_known`, the risk is that known when each day's run was due."""
     frames = split_tables(accepted)
-    latest = latest_summaries(summary_rows(responses, collapse_copies=False))
-    frames["sentry_object"] = enrich_flagged(flagged_approaches(accepted), latest)
+    flagged, summaries = flagged_approaches(accepted), summary_rows(responses, collapse_copies=False)
+    if as_known:
+        frames["sentry_object"] = enrich_as_known(flagged, summaries)
+    else:
+        frames["sentry_object"] = enrich_flagged(flagged, latest_summaries(summaries))
     return frames
 
 
@@ -211,6 +234,7 @@ def load_days(
     warehouse: str,
     days: Iterable | None = None,
     replace: bool = True,
+    as_known: bool = False,
 ) -> None:
     """Load the given requested days (all days of `pages` if None) into `warehouse`.
 
@@ -218,7 +242,8 @@ def load_days(
     twice equals running it once and a day that became empty is cleared. Without it, only
     days with rows are written, as a backfill of days not loaded before does. The sentry table
     is only written when it has rows, or stale ones. Rejected pages (with their body, less API
-    keys) and approaches go to the quarantine table.
+    keys) and approaches go to the quarantine table. With `as_known`, old days get the risk known when
+    their own run was due, instead of today's.
 
     `space_objects`, which tells which days are loaded, is written after all other tables. If
     a write fails, the day counts as not loaded, and loading it again replaces what was written.
@@ -228,7 +253,7 @@ def load_days(
         pages = pages.filter(F.col("feed_date").isin(day_list))
     accepted = accepted_approaches(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = tables_of(accepted, responses)
+        frames = tables_of(accepted, responses, as_known)
         frames[QUARANTINE] = quarantine(pages)
 
         def write(name: str, frame: DataFrame) -> None:
@@ -297,10 +322,11 @@ def backfill(
 ) -> None:
     """Load, in one job per table, every day since `start` that has landed pages and no
     loaded rows yet; loaded days are left untouched. The day list is applied as a
-    semi-join, so it never passes through the Spark driver."""
+    semi-join, so it never passes through the Spark driver. Every day gets the risk that its daily run
+    would have found."""
     todo = days_to_backfill(pages, loaded_space_objects, start)
     pending = pages.join(todo, "feed_date", "left_semi")
-    load_days(spark, pending, responses, warehouse, days=None, replace=False)
+    load_days(spark, pending, responses, warehouse, days=None, replace=False, as_known=True)
 
 
 def feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
