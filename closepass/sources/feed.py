@@ -95,17 +95,21 @@ def _day_map(object_type: T.DataType) -> Column:
     )
 
 
+def requested_list(object_type: T.DataType = FEED_OBJECT) -> Column:
+    """The objects a page lists under the requested day's key; null if there are none."""
+    return F.try_element_at(_day_map(object_type), day_key("feed_date"))
+
+
 def requested_objects(pages: DataFrame, object_type: T.DataType = FEED_OBJECT) -> DataFrame:
     """One row per object listed under the requested day's key of each status-200 page
     with a valid body (copies of a page not yet collapsed). Other day keys are ignored; a
     missing key or an empty list gives no row."""
-    listed = F.try_element_at(_day_map(object_type), day_key("feed_date"))
     ok = pages.filter(F.col("http_status") == 200)
     return ok.select(
         "page_id",
         "feed_date",
         "fetched_at",
-        F.posexplode(listed).alias("object_idx", "obj"),
+        F.posexplode(requested_list(object_type)).alias("object_idx", "obj"),
     )
 
 
