@@ -31,6 +31,10 @@ SIZE_UNITS = {
 }
 
 
+#: Repeated rows of a listing that are made from one row at a time.
+REPEATS_AT_ONCE = 65_536
+
+
 # ---------------------------------------------------------------- frame-level queries
 
 
@@ -83,7 +87,8 @@ def largest_listing(space_objects: DataFrame, estimated_size: DataFrame) -> Data
     The question joins both tables on id and then the view, which joins them again. So a name comes
     once for every size, size text and row of its asteroid. Each side is reduced to
     distinct values with counts before the joins, and the counts give the repeats at the end: an
-    often seen asteroid then costs the joins a few rows.
+    often seen asteroid then costs the joins and the sort a few rows. Repeats are made in pieces, so they fit
+    memory and spread over tasks however many there are.
     """
     unit, low, high = SIZE_UNITS["estimated_size_km"]
     names = space_objects.groupBy("id", "name").agg(F.count("*").alias("of_name"))
@@ -93,9 +98,14 @@ def largest_listing(space_objects: DataFrame, estimated_size: DataFrame) -> Data
         F.count("*").alias("of_text")
     )
     joined = names.join(rows, "id").join(sizes, "id").join(texts, "id")
-    for times in (F.col("of_name") * F.col("of_id"), F.col("of_size") * F.col("of_text")):
-        joined = joined.select("*", F.explode(F.sequence(F.lit(1), times)).alias("_copy")).drop("_copy")
-    return joined.orderBy(F.desc_nulls_last("estimated_diameter_max_km")).select("name", "estimated_diameter_km")
+    repeats = joined.withColumn("left", F.col("of_name") * F.col("of_id") * F.col("of_size") * F.col("of_text"))
+    pieces = repeats.withColumn("piece", F.explode(F.expr(f"sequence(0, (left - 1) div {REPEATS_AT_ONCE})")))
+    size = F.least(F.lit(REPEATS_AT_ONCE), F.col("left") - F.col("piece") * REPEATS_AT_ONCE).cast("int")
+    return (
+        pieces.orderBy(F.desc_nulls_last("estimated_diameter_max_km"), "piece")
+        .select("name", "estimated_diameter_km", F.explode(F.array_repeat(F.lit(True), size)).alias("copy"))
+        .drop("copy")
+    )
 
 
 def energy_listing(space_objects: DataFrame, sentry_object: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A file holds exactly the body it was answered with and is named `<landing id>.json`, in any folder
 below the landing folder. What else is known of a response (the day asked for, the status, the
-time) is in a log table with a row per landing id.
+time, and `n_bytes`, the size of its file) is in a log table with a row per landing id.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from closepass.schemas import FEED_PAGES, RISK_RESPONSES
 from closepass.sources.tables import conform
 
 
-def with_bodies(log: DataFrame, landing_id: str, folder: str) -> DataFrame:
-    """`log` with the text of each response's file as `body`, character for character.
+def _logged_bodies(log: DataFrame, landing_id: str, folder: str) -> DataFrame:
+    """`log` with the text of each response's file as `body`; null where the file is missing.
 
-    Spark's readers pass over empty files, so a logged response without text has an empty one.
+    Spark's readers pass over empty files; the log tells them from missing ones.
     """
     files = (
         log.sparkSession.read.option("recursiveFileLookup", "true")
@@ -25,7 +25,18 @@ def with_bodies(log: DataFrame, landing_id: str, folder: str) -> DataFrame:
         .text(folder, wholetext=True)
         .select(F.substring_index("_metadata.file_name", ".", 1).try_cast("long").alias(landing_id), F.col("value").alias("body"))
     )
-    return log.join(files, landing_id, "left").withColumn("body", F.coalesce("body", F.lit("")))
+    return log.join(files, landing_id, "left").withColumn("body", F.coalesce("body", F.when(F.col("n_bytes") == 0, "")))
+
+
+def with_bodies(log: DataFrame, landing_id: str, folder: str) -> DataFrame:
+    """The logged responses whose file is there, with its text as `body`, character for character. `missing_files`
+    lists the others."""
+    return _logged_bodies(log, landing_id, folder).filter("body is not null")
+
+
+def missing_files(log: DataFrame, landing_id: str, folder: str) -> DataFrame:
+    """Logged responses whose file was lost, to be fetched again. They are no empty responses."""
+    return _logged_bodies(log, landing_id, folder).filter("body is null").drop("body")
 
 
 def read_feed_files(log: DataFrame, folder: str) -> DataFrame:

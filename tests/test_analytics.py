@@ -116,3 +116,13 @@ def test_fastest_top10_equals_brute_force(spark, seed):
     )
     exp = [(i + 1, lr[0], lr[1], rr[1], rr[2]) for i, (lr, rr) in enumerate(best)]
     assert got == exp
+
+
+def test_an_often_seen_asteroid_among_the_largest(spark):
+    """Fifty thousand sightings and one size are billions of rows, of which a reader takes some."""
+    seen = spark.range(50_000).selectExpr("7 AS id", "'Big' AS name").unionByName(spark.createDataFrame([(8, "Bigger")], "id int, name string"))
+    sizes = spark.createDataFrame([(7, 1.0, 2.0), (8, 2.0, 3.0)], "id int, estimated_diameter_min_km double, estimated_diameter_max_km double")
+    rows = analytics.largest_listing(seen, sizes)
+    assert [r["name"] for r in rows.take(3)] == ["Bigger", "Big", "Big"]
+    few = seen.limit(900).filter("id = 7")
+    assert analytics.largest_listing(few, sizes).count() == few.count() ** 2 > 10 * analytics.REPEATS_AT_ONCE
