@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from closepass.llm.main_text import extract_main_text, main_text
 
@@ -57,3 +58,26 @@ def test_articles_of_sample_pages(spark, data_dir):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         plain = re.sub("<(?!/?b>)[^>]*>", " ", article).replace("<b>", "").replace("</b>", "")
         assert text["text"] == " ".join(html.unescape(plain).split())
+
+
+def test_headline_beside_the_container_of_the_paragraphs():
+    text = "It rained, all day long, and the wind blew; people stayed at home, read books, and waited. " * 5
+    page = f"<body><nav>Menu</nav><p>Since 1900</p><div><h1>Rain and wind</h1><div><p>{text}</p><p>{text}</p></div></div><h3>Later</h3></body>"
+    assert main_text(page) == f"Rain and wind {text}{text}".strip()
+
+
+def test_comments_marked_as_articles():
+    text = "It rained, all day long, and the wind blew; people stayed at home. " * 3
+    comment = '<article class="comment"><p>Great, thanks, I liked it a lot. Really, I did.</p></article>'
+    assert main_text(f"<body><article><p>{text}</p></article>{comment}{comment}</body>") == text.strip()
+    assert main_text(f"<body><main><p>{text}</p>{comment}</main></body>") == text.strip()
+    # An article with such a name is the article where there is no other.
+    assert main_text(f'<body><article class="post social"><p>{text}</p>{comment}</article></body>') == text.strip()
+
+
+def test_deeply_nested_pages():
+    for tag in ("div", "font", "form", 'div class="ad"', "li"):
+        start = time.process_time()
+        assert main_text(f"<{tag}>word, " * 100_000).startswith("word, word" if tag in ("div", "font", "li", "form") else "")
+        assert main_text(f"<{tag}>" * 100_000 + "<p>word</b></i>" * 20_000).count("word") in (0, 20_000)
+        assert time.process_time() - start < 30
