@@ -15,7 +15,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,9 @@ from closepass.sources import read_table
 from closepass.sources.feed import read_pages
 
 COMMITS = "commits"
+DIGESTS = "digests"
+#: Parts of a day that have a digest of their own.
+BLOCKS = 16
 COMMIT = T.StructType(
     [
         T.StructField("version", T.LongType()),
@@ -57,10 +60,7 @@ def read_committed(spark: SparkSession, warehouse: str, name: str, version: int
     """A table as of a commit (the last one if None), lineage columns first.
 
     The run of each day is known from the commits, so only that run's folders of it are read."""
-    commits = read_commits(spark, warehouse)
-    if version is not None:
-        commits = commits.filter(F.col("version") <= version)
-    current = commits.groupBy("feed_date").agg(F.max(F.struct("version", "run")).alias("last")).select("feed_date", "last.run")
+    current = current_runs(spark, warehouse, version)
     schema = written_schema(name)
     try:
         rows = spark.read.schema(T.StructType([*schema.fields, COMMIT["run"]])).parquet(f"{warehouse}/{name}")
@@ -71,6 +71,30 @@ def read_committed(spark: SparkSession, warehouse: str, name: str, version: int
     return rows.join(current, ["run", "feed_date"], "left_semi").select(*schema.names)
 
 
+def current_runs(spark: SparkSession, warehouse: str, version: int | None = None) -> DataFrame:
+    """The run that each day's rows are from, as of a commit (the last one if None)."""
+    commits = read_commits(spark, warehouse)
+    if version is not None:
+        commits = commits.filter(F.col("version") <= version)
+    return commits.groupBy("feed_date").agg(F.max(F.struct("version", "run")).alias("last")).select("feed_date", "last.run")
+
+
+def block_of(page_id: str = "page_id") -> Column:
+    """The part of a day's rows that a page belongs to."""
+    return F.pmod(F.xxhash64(page_id), F.lit(BLOCKS)).cast("int")
+
+
+def digests(tables: dict[str, DataFrame]) -> DataFrame:
+    """A digest of each table's rows per day and block: `table_name, feed_date, block, digest`. It doesn't depend on their order."""
+    parts = None
+    for name, rows in tables.items():
+        # A hash passes over nulls, so what is null goes in too.
+        row_hash = F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns]).cast("decimal(38,0)")
+        part = rows.groupBy(F.lit(name).alias("table_name"), "feed_date", block_of().alias("block")).agg(F.sum(row_hash).alias("digest"))
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
 def load_as_one(
     spark: SparkSession,
     pages: DataFrame,
@@ -78,12 +102,15 @@ def load_as_one(
     warehouse: str,
     days: DataFrame | None = None,
     before_table: Callable[[str], None] | None = None,
+    as_known: int | None = None,
 ) -> int:
     """Load the days of `pages` into all five tables, and commit them together. Returns the commit's version.
 
     `days` (`feed_date`) are the days that the load replaces, those of `pages` if None; a day without approaches becomes
     empty. `before_table` is called with each table's name before it is written. If it or anything else fails, no day
-    changes in any table, and the load can be run again.
+    changes in any table, and the load can be run again. `as_known` is passed on to `load.tables_of`.
+
+    Digests of the rows are stored too: `changes` compares two commits by them.
     """
     run = uuid.uuid4().hex
     accepted = accepted_approaches(pages).persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,8 +121,9 @@ def load_as_one(
         balanced_for_write(frame, "feed_date").write.partitionBy("feed_date").parquet(f"{warehouse}/{name}/run={run}")
 
     try:
-        frames = tables_of(accepted, responses)
-        run_concurrently([lambda n=name, f=frame: write(n, f) for name, frame in frames.items()])
+        frames = tables_of(accepted, responses, as_known)
+        jobs = [lambda n=name, f=frame: write(n, f) for name, frame in frames.items()]
+        run_concurrently([*jobs, lambda: digests(frames).write.parquet(f"{warehouse}/{DIGESTS}/run={run}")])
     finally:
         accepted.unpersist()
     version = latest_version(spark, warehouse) + 1

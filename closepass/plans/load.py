@@ -107,18 +107,22 @@ def enrich_flagged(flagged: DataFrame, latest: DataFrame) -> DataFrame:
     return joined.select(*LINEAGE, *[F.col(f.name) for f in SENTRY_OBJECT.fields])
 
 
-def known_from(fetched_at: str) -> Column:
-    """The first day whose daily run knows a response. The run of a day is due when the day has ended."""
-    return F.to_date(F.col(fetched_at) - F.expr("INTERVAL '0.000001' SECOND"))
+#: Days from the start of a day to its daily run, which is due when the day has ended.
+DUE_AFTER = 1
 
 
-def enrich_as_known(flagged: DataFrame, summaries: DataFrame) -> DataFrame:
+def known_from(fetched_at: str, days_after: int) -> Column:
+    """The first day whose run knows a response, if runs are so many days after the start of their day."""
+    return F.date_sub(F.to_date(F.col(fetched_at) - F.expr("INTERVAL '0.000001' SECOND")), days_after - 1)
+
+
+def enrich_as_known(flagged: DataFrame, summaries: DataFrame, days_after: int = DUE_AFTER) -> DataFrame:
     """Join each flagged approach with the summary that was its asteroid's latest when the run of its
     `feed_date` was due; `response_id` tells which. Later summaries change nothing, and approaches whose asteroid
     had none by then are left out."""
     summary_cols = [f.name for f in SENTRY_OBJECT.fields if f.name != "id"]
     facts = summaries.select(
-        "id", known_from("fetched_at").alias("feed_date"), F.struct("fetched_at", "response_id", *summary_cols).alias("fact")
+        "id", known_from("fetched_at", days_after).alias("feed_date"), F.struct("fetched_at", "response_id", *summary_cols).alias("fact")
     )
     known = latest_as_of(flagged, facts, "id", "feed_date")
     return flagged.select(*LINEAGE, "id").join(known, ["id", "feed_date"]).select(
@@ -131,13 +135,13 @@ def accepted_approaches(pages: DataFrame) -> DataFrame:
     return clean_approaches(pages).filter("name_ok")
 
 
-def tables_of(accepted: DataFrame, responses: DataFrame, as_known: bool = False) -> dict[str, DataFrame]:
+def tables_of(accepted: DataFrame, responses: DataFrame, as_known: int | None = None) -> dict[str, DataFrame]:
     """The five tables as projections of accepted approaches (persist `accepted` when
-    writing several of them). With `as_known`, the risk is that known when each day's run was due."""
+    writing several of them). With `as_known`, the risk is that known so many days after the start of each day."""
     frames = split_tables(accepted)
     flagged, summaries = flagged_approaches(accepted), summary_rows(responses, collapse_copies=False)
-    if as_known:
-        frames["sentry_object"] = enrich_as_known(flagged, summaries)
+    if as_known is not None:
+        frames["sentry_object"] = enrich_as_known(flagged, summaries, as_known)
     else:
         frames["sentry_object"] = enrich_flagged(flagged, latest_summaries(summaries))
     return frames
@@ -234,7 +238,7 @@ def load_days(
     warehouse: str,
     days: Iterable | None = None,
     replace: bool = True,
-    as_known: bool = False,
+    as_known: int | None = None,
 ) -> None:
     """Load the given requested days (all days of `pages` if None) into `warehouse`.
 
@@ -242,8 +246,8 @@ def load_days(
     twice equals running it once and a day that became empty is cleared. Without it, only
     days with rows are written, as a backfill of days not loaded before does. The sentry table
     is only written when it has rows, or stale ones. Rejected pages (with their body, less API
-    keys) and approaches go to the quarantine table. With `as_known`, old days get the risk known when
-    their own run was due, instead of today's.
+    keys) and approaches go to the quarantine table. With `as_known`, days get the risk known so
+    many days after their start, instead of today's.
 
     `space_objects`, which tells which days are loaded, is written after all other tables. If
     a write fails, the day counts as not loaded, and loading it again replaces what was written.
@@ -326,7 +330,7 @@ def backfill(
     would have found."""
     todo = days_to_backfill(pages, loaded_space_objects, start)
     pending = pages.join(todo, "feed_date", "left_semi")
-    load_days(spark, pending, responses, warehouse, days=None, replace=False, as_known=True)
+    load_days(spark, pending, responses, warehouse, days=None, replace=False, as_known=DUE_AFTER)
 
 
 def feed_backfill(spark: SparkSession, folder: str) -> DataFrame:
