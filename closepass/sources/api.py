@@ -56,6 +56,12 @@ def fetch(url: str, timeout: float = 60.0, attempts: int = 1, pause: float = 1.0
     return status, body
 
 
+def task_interval(per_second: float | None, tasks: int) -> float:
+    """Seconds between two requests of one task, so that `tasks` of them together send at most
+    `per_second` requests a second; 0 without a limit."""
+    return tasks / per_second if per_second else 0.0
+
+
 def landing_id(*parts) -> int:
     """A stable 63-bit id for a landed response."""
     return xxhash.xxh64("|".join(str(p) for p in parts).encode()).intdigest() >> 1
@@ -120,17 +126,48 @@ def read_feed_api(
     return reader.load()
 
 
+def fetch_feed_days(
+    days: DataFrame,
+    url: str = FEED_URL,
+    api_key: str = "",
+    parallel_requests: int = 8,
+    attempts: int = 3,
+    per_second: float | None = None,
+) -> DataFrame:
+    """One landed feed response per row of `days` (column `feed_date`), shaped like the landed
+    `feed_pages` table. All tasks together keep to `per_second` requests, retries included."""
+    interval = task_interval(per_second, parallel_requests)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for day in batch["feed_date"]:
+                time.sleep(interval)
+                status, body = fetch(url.format(date=day, api_key=api_key), attempts=attempts, pause=max(1.0, interval))
+                at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                row = (landing_id(day, at.isoformat()), day, 1, at, status, redact(body))
+                yield pd.DataFrame([row], columns=FEED_PAGES.names)
+
+    return days.select("feed_date").repartition(parallel_requests, "feed_date").mapInPandas(run, FEED_PAGES)
+
+
 def fetch_risk_responses(
-    ids: DataFrame, url: str = RISK_URL, parallel_requests: int = 8, attempts: int = 3
+    ids: DataFrame,
+    url: str = RISK_URL,
+    parallel_requests: int = 8,
+    attempts: int = 3,
+    per_second: float | None = None,
 ) -> DataFrame:
     """One landed risk response per distinct id in `ids` (column `id`), fetched in
-    `parallel_requests` partitions, shaped like the landed `risk_responses` table."""
+    `parallel_requests` partitions, shaped like the landed `risk_responses` table. All of
+    them together keep to `per_second` requests, retries included."""
+    interval = task_interval(per_second, parallel_requests)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for neo_id in batch["id"]:
-                status, body = fetch(url.format(id=int(neo_id)), attempts=attempts)
+                time.sleep(interval)
+                status, body = fetch(url.format(id=int(neo_id)), attempts=attempts, pause=max(1.0, interval))
                 fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 rows.append(
                     {
