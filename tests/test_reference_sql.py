@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from closepass.plans import day_run, feed, feed_schema, late_pages, load, lookup_reuse, lookups, outlook, profiles, quarantine, rarity, risk
+from closepass.plans import catalog, day_run, feed, feed_schema, late_pages, load, lookup_reuse, lookups, outlook, profiles, quarantine, rarity, risk
 
 from sql_check import same_rows
 
@@ -35,6 +35,7 @@ PAIRS = [
     (feed_schema.feed_schema_proposal, feed_schema.FEED_SCHEMA_PROPOSAL_SQL),
     (lookup_reuse.risk_lookup_reuse, lookup_reuse.RISK_LOOKUP_REUSE_SQL),
     (rarity.approach_rarity, rarity.APPROACH_RARITY_SQL),
+    (catalog.lasting_catalog, catalog.LASTING_CATALOG_SQL),
     (feed.feed_quarantine, quarantine.FEED_QUARANTINE_SQL),
     (load.daily_feed_load, load.DAILY_FEED_LOAD_SQL),
     (load.day_reload, load.DAY_RELOAD_SQL),
