@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closepass.operators.ranking import with_rank
+from closepass.operators.ranking import add_rank, value_ranks
 from closepass.plans.load import load_days, read_written
 from closepass.session import new_run_folder
 from closepass.sources import read_table
@@ -16,8 +16,9 @@ from closepass.sources.feed import APPROACH_KEY, read_pages
 
 
 def approach_listing(space_objects: DataFrame, miss_distance: DataFrame, relative_velocity: DataFrame) -> DataFrame:
-    """One row per loaded approach with its distance and speed, and its rank by either."""
-    rows = (
+    """One row per loaded approach with its distance and speed, and its rank by either. The joined rows are
+    saved once, as both rankings and the listing read them."""
+    joined = (
         space_objects.select(*APPROACH_KEY, "name", "close_approach_date")
         .join(miss_distance.select(*APPROACH_KEY, "miss_distance_kilometers", "miss_distance_lunar"), APPROACH_KEY)
         .join(
@@ -25,8 +26,12 @@ def approach_listing(space_objects: DataFrame, miss_distance: DataFrame, relativ
             APPROACH_KEY,
         )
     )
-    closest = with_rank(rows, "miss_distance_kilometers", "closest_rank")
-    return with_rank(closest, "relative_velocity_km_per_hour", "fastest_rank", descending=True)
+    spark, path = joined.sparkSession, new_run_folder(joined.sparkSession, "approach-listing")
+    joined.write.parquet(path)
+    rows = spark.read.schema(joined.schema).parquet(path)
+    distance, speed = "miss_distance_kilometers", "relative_velocity_km_per_hour"
+    closest = add_rank(rows, value_ranks(rows, distance), distance, "closest_rank")
+    return add_rank(closest, value_ranks(rows, speed, descending=True), speed, "fastest_rank", descending=True)
 
 
 def approach_grain_listings(spark: SparkSession, folder: str) -> DataFrame:
