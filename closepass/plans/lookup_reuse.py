@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from closepass.plans.feed import flagged_feed_approaches
 from closepass.plans.json_sql import FEED_CTE
+from closepass.schemas import RISK_RESPONSES
 from closepass.session import new_run_folder
 from closepass.sources import read_table
 from closepass.sources.feed import read_pages
@@ -75,7 +76,7 @@ def run_lookups(
     due = last.join(known, "id", "left").filter(is_due).select("id")
     responses = f"{store}/responses/run={run}"
     answer(due).write.mode("overwrite").parquet(responses)
-    usable = decode_responses(spark.read.parquet(responses)).filter("usable")
+    usable = decode_responses(spark.read.schema(RISK_RESPONSES).parquet(responses)).filter("usable")
     answering = usable.select(F.col("neo_id").cast("int").alias("id")).distinct()
     lookups = f"{store}/lookups/run={run}"
     lookup_schedule(wanted, known, answering, reuse_days).write.mode("overwrite").parquet(lookups)
