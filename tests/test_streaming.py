@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from closepass.plans.feed import daily_counts
 from closepass.plans.load import load_frames
 from closepass.plans.risk import LATEST_COLUMNS
+from closepass.schemas import RISK_RESPONSES
 from closepass.session import new_run_folder
 from closepass.sources.risk import latest_summaries, summary_rows
 from closepass.streaming.feed_stream import (
+    read_landing,
     read_latest_risk,
     read_stream_table,
     running_daily_counts,
@@ -75,3 +77,25 @@ def test_risk_upsert_keeps_latest_whatever_the_order(spark):
     schema = latest_summaries(summary_rows(responses).select(*LATEST_COLUMNS)).schema
     got = {r.id: r.response_id for r in read_latest_risk(spark, table, schema).collect()}
     assert got == {2000002: 2, 2000012: 6}
+
+
+def test_batches_follow_the_size_of_the_files_not_their_number(spark):
+    pages, responses = sample_pages(spark), sample_responses(spark)
+    run = new_run_folder(spark, "test-stream-batches")
+    pages.repartition(6).write.parquet(f"{run}/pages")
+    responses.repartition(3).write.parquet(f"{run}/responses")
+    queries = [
+        start_feed_load(spark, f"{run}/pages", f"{run}/tables", f"{run}/load", responses),
+    ]
+    for query in queries:
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    # A day's rows of a batch are in one file, however many partitions the stream's state has.
+    days = read_stream_table(spark, f"{run}/tables", "space_objects")
+    assert days.select(F.input_file_name()).distinct().count() == days.select("feed_date").distinct().count()
+    # Files over the limit wait for the next batch.
+    for limit, batches in ((1, 3), (1 << 30, 1)):
+        rows = read_landing(spark, f"{run}/responses", RISK_RESPONSES, batch_bytes=limit)
+        query = rows.writeStream.format("noop").option("checkpointLocation", f"{run}/noop-{limit}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == batches
