@@ -86,6 +86,7 @@ def test_batches_follow_the_size_of_the_files_not_their_number(spark):
     responses.repartition(3).write.parquet(f"{run}/responses")
     queries = [
         start_feed_load(spark, f"{run}/pages", f"{run}/tables", f"{run}/load", responses),
+        start_daily_counts(spark, f"{run}/pages", f"{run}/counts", f"{run}/count"),
     ]
     for query in queries:
         query.awaitTermination()
