@@ -87,6 +87,7 @@ def test_batches_follow_the_size_of_the_files_not_their_number(spark):
     queries = [
         start_feed_load(spark, f"{run}/pages", f"{run}/tables", f"{run}/load", responses),
         start_daily_counts(spark, f"{run}/pages", f"{run}/counts", f"{run}/count"),
+        start_risk_upsert(spark, f"{run}/responses", f"{run}/latest", f"{run}/risk"),
     ]
     for query in queries:
         query.awaitTermination()
