@@ -4,7 +4,8 @@ Spans with a fixed form (e-mail and IP addresses, card and phone numbers) are al
 So are card and phone numbers within a longer run of
 digits that as a whole is neither. Wider patterns propose further spans, which may overlap. Boosted trees judge these by their format
 and by the words around them; they are trained on proposals that a fixed form or an assignment
-such as `key = "..."` confirms. A threshold, set on held-out proposals, selects what to report.
+such as `key = "..."` confirms. A threshold, set on held-out proposals, selects what to report. Every proposal counts in one or
+the other.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from closepass.llm.saved import saved
 from closepass.sources.tables import read_table
 
-#: Proposals that the trees are trained and calibrated on, at most.
-TRAINING_ROWS = 20_000
 #: Share of held-out proposals above the threshold that must be confirmed.
 PRECISION = 0.9
 
@@ -169,6 +168,13 @@ def candidate_spans(docs: DataFrame, id_column: str, text_column: str) -> DataFr
     )
 
 
+def lessons(rows: DataFrame) -> DataFrame:
+    """All proposals as the trees learn from them: equal ones of a part (`held_out` or not) are one row with their
+    number as `weight`."""
+    held_out = F.pmod(F.xxhash64("id_key", "text_key", "span.start"), F.lit(3)) == 0
+    return rows.groupBy(held_out.alias("held_out"), "label", *FEATURES).agg(F.count("*").cast("double").alias("weight"))
+
+
 def judged_spans(found: DataFrame) -> DataFrame:
     """Proposals that the trees accept: `id_key, text_key, span`, without those inside a base span."""
     rows = found.select("id_key", "text_key", F.explode("proposed").alias("p")).select(
@@ -179,22 +185,22 @@ def judged_spans(found: DataFrame) -> DataFrame:
         "p.covered",
         *[feature(F.col("p.span.value"), F.col("p.before")).cast("double").alias(name) for name, feature in FEATURES.items()],
     )
-    rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
-    order = F.xxhash64("id_key", "text_key", "span.start")
-    sample = saved(rows.select(order.alias("order"), "features", "label").orderBy("order").limit(TRAINING_ROWS), "proposals")
-    n, confirmed = sample.agg(F.count("*"), F.sum("label")).first()
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    learned = vectors.transform(saved(lessons(rows), "proposals"))
+    n, confirmed = learned.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).first()
     if not confirmed or confirmed == n:
         # Nothing to tell apart: what assignments confirm is reported, the rest isn't.
         return rows.filter("label = 1 and not covered").select("id_key", "text_key", "span")
-    held_out = F.pmod("order", F.lit(3)) == 0
-    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(sample.filter(~held_out))
+    trees = GBTClassifier(maxIter=8, maxDepth=3, seed=1, weightCol="weight").fit(learned.filter("not held_out"))
     score = F.floor(100 * vector_to_array("probability")[1])
-    scores = trees.transform(sample.filter(held_out)).groupBy(score.alias("score")).agg(F.sum("label").alias("right"), F.count("*").alias("n"))
+    scores = trees.transform(learned.filter("held_out")).groupBy(score.alias("score")).agg(
+        F.sum(F.col("weight") * F.col("label")).alias("right"), F.sum("weight").alias("n")
+    )
     threshold = precise_threshold([tuple(r) for r in scores.collect()])
-    return trees.transform(rows).filter((score >= threshold) & ~F.col("covered")).select("id_key", "text_key", "span")
+    return trees.transform(vectors.transform(rows)).filter((score >= threshold) & ~F.col("covered")).select("id_key", "text_key", "span")
 
 
-def precise_threshold(scores: list[tuple[int, float, int]]) -> int:
+def precise_threshold(scores: list[tuple[int, float, float]]) -> int:
     """Lowest score (0 to 100) from which on enough proposals are right; 101 if there's none."""
     best, right, total = 101, 0.0, 0
     for score, more_right, more in sorted(scores, reverse=True):

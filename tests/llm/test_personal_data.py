@@ -3,6 +3,9 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
 from closepass.llm.personal_data import FORMS, KINDS, find_personal_data, precise_threshold
 
 PLAIN = {
@@ -63,6 +66,24 @@ def test_learns_spans_from_their_surroundings(make):
     assert not any(got[i] for i in range(600) if i % 3)
 
 
+def test_learns_from_every_proposal(spark, monkeypatch):
+    """Keys and numbers are made up for the test."""
+    seen = []
+
+    def counted(of):
+        def run(self, rows, *args):
+            seen.append(rows.agg(F.sum("weight") if "weight" in rows.columns else F.count("*")).first()[0])
+            return of(self, rows, *args)
+
+        return run
+
+    monkeypatch.setattr(GBTClassifier, "fit", counted(GBTClassifier.fit))
+    text = F.when(F.col("id") % 2 == 0, F.format_string('token = "x%039x"', "id")).otherwise(F.format_string("we counted %09d grains", "id"))
+    docs = spark.range(45_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    find_personal_data(docs)
+    assert len(seen) == 1 and 29_000 < seen[0] < 31_000
+
+
 def test_numbers_side_by_side_and_tokens_around_numbers(make):
     """Card numbers, phone numbers and keys are made up for the test."""
     cards = ["4111111111111111 5500000000000004", "4111 1111 1111 1111 5500 0000 0000 0004", "+49 151 12345678 2024 2025"]
